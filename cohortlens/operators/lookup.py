@@ -1,0 +1,20 @@
+"""Joins against small lookup tables.
+
+A lookup side is broadcast only after its row count is checked against a
+bound; above the bound the join is left to the planner (sort-merge or
+shuffled hash), so a lookup that unexpectedly grows cannot exhaust
+executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
