@@ -66,8 +66,8 @@ def text_value(raw: Column, inst: Instrument) -> Column:
 VALUES = "_item_values"
 
 
-def with_item_values(df, inst: Instrument, answers: str = "answers"):
-    """Add the fixed-length array of item values (reversal applied).
+def item_values_expr(inst: Instrument, answers: str = "answers") -> Column:
+    """Fixed-length array of item values (reversal applied).
 
     Element i-1 holds item i; items beyond the end of ``answers`` are
     missing.  One higher-order ``transform`` keeps the generated code small;
@@ -82,7 +82,12 @@ def with_item_values(df, inst: Instrument, answers: str = "answers"):
             return v
         return F.when(F.array_contains(rev, i), F.lit(inst.reverse_total) - v).otherwise(v)
 
-    return df.withColumn(VALUES, F.transform(items, value))
+    return F.transform(items, value)
+
+
+def with_item_values(df, inst: Instrument, answers: str = "answers"):
+    """Add :func:`item_values_expr` as the column scales read from."""
+    return df.withColumn(VALUES, item_values_expr(inst, answers))
 
 
 def _items_array(items) -> Column:
