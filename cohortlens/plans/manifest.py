@@ -1,0 +1,14 @@
+"""File manifest of an export folder tree."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortlens.sources.exports import manifest, scan_with_provenance
+
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Parquet file under ``data_dir`` (recursively) with its folder
+    and row count.  Only row counts are needed, so no column is read."""
+    tagged = scan_with_provenance(spark, data_dir, glob="*.parquet")
+    return manifest(tagged)
