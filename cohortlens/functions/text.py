@@ -94,6 +94,19 @@ def round_digit(c) -> Column:
     return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1))
 
 
+def whole_number(c, lo: int | None = None, hi: int | None = None) -> Column:
+    """Integer value of text spelling a whole number (``3``, `` 3 ``,
+    ``3.0``), optionally limited to ``[lo, hi]``; anything else is null."""
+    s = squish(c)
+    value = s.try_cast("double").cast("int")
+    ok = s.rlike(r"^[0-9]+(\.0+)?$")
+    if lo is not None:
+        ok = ok & (value >= lo)
+    if hi is not None:
+        ok = ok & (value <= hi)
+    return F.when(ok, value)
+
+
 def norm_key(c) -> Column:
     """Lower-cased, squished text for matching names."""
     return F.lower(squish(c))

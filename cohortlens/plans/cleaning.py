@@ -26,8 +26,10 @@ from cohortlens.functions import (
     repair_year,
     round_label,
     squish,
+    whole_number,
 )
 from cohortlens.operators.dedupe import drop_duplicated_keys
+from cohortlens.operators.lookup import bounded_broadcast
 from cohortlens.session import write_table
 from cohortlens.sources import read_table
 
@@ -276,12 +278,12 @@ def clean_grantee_master_frame(grantees: DataFrame, county_regions: DataFrame) -
     county = F.when(county != "", county)
     group = F.upper(squish("ebp_vs_cdep"))
     region_text = squish("region")
-    lookup = F.broadcast(county_regions.select(
+    lookup = bounded_broadcast(county_regions.select(
         F.col("county").alias("_county"), F.col("region").cast("int").alias("county_region")))
     base = grantees.select(
         "grant_id", "provider_name", "provider_id",
         round_label("funding_round").alias("round_label"),
-        F.when(region_text.rlike(r"^[0-9]+$"), region_text.try_cast("int")).alias("region"),
+        whole_number(region_text).alias("region"),
         county.alias("county"),
         F.when(group.isin("EBP", "CDEP"), group).alias("ebp_group"),
         (F.col("ebp_type") == "999").alias("excluded"),
@@ -319,9 +321,8 @@ def quality_rating(c) -> Column:
 
 
 def risk_rating(c) -> Column:
-    """Integer 1-3 from the rating text, else null."""
-    s = squish(c)
-    return F.when(s.rlike(r"^[1-3]$"), s.cast("int"))
+    """Integer 1-3 from the rating text (``2`` or ``2.0``), else null."""
+    return whole_number(c, 1, 3)
 
 
 def clean_auditor_reviews_frame(reviews: DataFrame) -> DataFrame:

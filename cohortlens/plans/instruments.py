@@ -39,7 +39,9 @@ class Instrument:
     name: str
     n_items: int
     labels: dict[str, int] = field(default_factory=dict)  # lower-case text -> value
-    digit_range: tuple[int, int] | None = None  # whole-number text accepted
+    digit_range: tuple[int, int] | None = None  # numeric text accepted in this range
+    # True: any whole-number spelling (``2``, ``2.0``); False: digits only
+    whole_numbers: bool = True
     reversed_items: tuple[int, ...] = ()
     reverse_total: int = 0  # reversed value = reverse_total - x
     scales: tuple[Scale, ...] = ()
@@ -52,8 +54,9 @@ def text_value(raw: Column, inst: Instrument) -> Column:
     value = F.lit(None).cast("int")
     if inst.digit_range is not None:
         lo, hi = inst.digit_range
-        as_int = raw.try_cast("int")
-        value = F.when(raw.rlike(r"^[0-9]+$") & as_int.between(lo, hi), as_int)
+        pattern = r"^[0-9]+(\.0+)?$" if inst.whole_numbers else r"^[0-9]+$"
+        as_int = raw.try_cast("double").cast("int")
+        value = F.when(raw.rlike(pattern) & as_int.between(lo, hi), as_int)
     if inst.labels:
         lowered = F.lower(raw)
         lookup = F.lit(None).cast("int")
@@ -185,7 +188,7 @@ CPSS5 = Instrument(
 CPSS5_CLINICAL = 31
 
 SDQ = Instrument(
-    name="SDQ", n_items=25, digit_range=(0, 2),
+    name="SDQ", n_items=25, digit_range=(0, 2), whole_numbers=False,
     labels={"not true": 0, "somewhat true": 1, "certainly true": 2},
     reversed_items=(7, 11, 14, 21, 25), reverse_total=2,
     scales=(

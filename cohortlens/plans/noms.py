@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import parse_mixed_date
+from cohortlens.functions import parse_mixed_date, whole_number
 from cohortlens.operators.pairing import change_direction
 from cohortlens.plans.scoring import PERIOD_END, PERIOD_START
 from cohortlens.session import write_table
@@ -40,8 +40,7 @@ DOMAINS = {
 
 def item_value(c: str) -> Column:
     """Whole number 1-5 (surrounding space ignored), else null."""
-    s = F.trim(F.col(c))
-    return F.when(s.rlike(r"^[1-5]$"), s.cast("int"))
+    return whole_number(c, 1, 5)
 
 
 def scored_forms_frame(noms: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
