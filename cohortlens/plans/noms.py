@@ -43,6 +43,25 @@ def item_value(c: str) -> Column:
     return whole_number(c, 1, 5)
 
 
+ITEM_VALUES = "_item_values"
+
+
+def with_item_values(noms: DataFrame) -> DataFrame:
+    """Add the 21 parsed item values as one array column.  Each item text is
+    parsed once; counts and totals fold over the array, which keeps the
+    generated code of the projection small."""
+    return noms.withColumn(ITEM_VALUES, F.array(*[item_value(c) for c in NOMS_ITEMS]))
+
+
+def _answered(values: Column) -> Column:
+    return F.size(F.filter(values, lambda x: x.isNotNull())).cast("int")
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"),
+                       lambda acc, x: acc + F.coalesce(x, F.lit(0)).cast("bigint"))
+
+
 def scored_forms_frame(noms: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """NOMS forms in the period with numeric items and totals.
 
@@ -50,26 +69,29 @@ def scored_forms_frame(noms: DataFrame, start=PERIOD_START, end=PERIOD_END) -> D
     is null when any item is missing; ``answered`` counts valid items.
     """
     date = parse_mixed_date("date_completed")
-    items = [item_value(c).alias(c) for c in NOMS_ITEMS]
-    df = noms.select("row_id", "client_system_id", "provider_system_id", "collection",
-                     date.alias("date"), "final_score_score", *items)
+    df = with_item_values(noms.select("row_id", "client_system_id", "provider_system_id",
+                                      "collection", date.alias("date"), "final_score_score",
+                                      *NOMS_ITEMS))
     df = df.filter(F.col("date").between(F.lit(start), F.lit(end)))
-    answered = sum(F.col(c).isNotNull().cast("int") for c in NOMS_ITEMS)
-    total = sum(F.coalesce(F.col(c), F.lit(0)) for c in NOMS_ITEMS)
+    values = F.col(ITEM_VALUES)
+    df = df.select("row_id", "client_system_id", "provider_system_id", "collection", "date",
+                   "final_score_score",
+                   *[F.get(values, i).alias(c) for i, c in enumerate(NOMS_ITEMS)],
+                   _answered(values).alias("answered"), _sum(values).alias("_sum"))
     return df.select(
-        "*",
-        answered.cast("int").alias("answered"),
-        F.when(answered > 0, total.cast("bigint")).alias("total"),
-        F.when(answered == len(NOMS_ITEMS), total.cast("bigint")).alias("strict_total"),
-        (answered < len(NOMS_ITEMS)).alias("any_missing"),
+        *[c for c in df.columns if c != "_sum"],
+        F.when(F.col("answered") > 0, F.col("_sum")).alias("total"),
+        F.when(F.col("answered") == len(NOMS_ITEMS), F.col("_sum")).alias("strict_total"),
+        (F.col("answered") < len(NOMS_ITEMS)).alias("any_missing"),
     )
 
 
 def lenient_total(noms: DataFrame) -> DataFrame:
     """All NOMS rows (no period) with the lenient total."""
-    answered = sum(item_value(c).isNotNull().cast("int") for c in NOMS_ITEMS)
-    total = sum(F.coalesce(item_value(c), F.lit(0)) for c in NOMS_ITEMS)
-    return noms.select("*", F.when(answered > 0, total.cast("bigint")).alias("total"))
+    df = with_item_values(noms)
+    values = F.col(ITEM_VALUES)
+    df = df.select(*noms.columns, _answered(values).alias("_answered"), _sum(values).alias("_sum"))
+    return df.select(*noms.columns, F.when(F.col("_answered") > 0, F.col("_sum")).alias("total"))
 
 
 def _first_last(scored: DataFrame) -> DataFrame:
