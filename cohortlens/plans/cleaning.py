@@ -92,6 +92,11 @@ DEMOGRAPHIC_FIELDS = (
 )
 
 
+def unique_client_rows(profiles: DataFrame) -> DataFrame:
+    """Raw profile rows of real clients seen on exactly one row."""
+    return drop_duplicated_keys(real_client_rows(profiles), ["client_system_id"])
+
+
 def clean_demographics_frame(profiles: DataFrame, keep_all_fields: bool = True) -> DataFrame:
     """One clean, recoded row per real client.
 
@@ -99,7 +104,7 @@ def clean_demographics_frame(profiles: DataFrame, keep_all_fields: bool = True)
     once is dropped (conflicting re-exports cannot be resolved safely).
     Text is squished and non-answers become null; race is recoded.
     """
-    unique = drop_duplicated_keys(real_client_rows(profiles), ["client_system_id"])
+    unique = unique_client_rows(profiles)
     cols = {
         "row_id": F.col("row_id"),
         "client_system_id": squish("client_system_id"),

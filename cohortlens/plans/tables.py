@@ -22,6 +22,7 @@ from cohortlens.plans.cleaning import (
     clean_grantee_master_frame,
     is_successful,
     report_base,
+    unique_client_rows,
 )
 from cohortlens.plans.indicators import pct
 from cohortlens.sources import read_table
@@ -286,9 +287,12 @@ def modal_language_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return modal_language_frame(_demographics(spark, data_dir))
 
 
-def lump_rare_frame(demographics: DataFrame, col: str = "preferred_language", min_count: int = 60) -> DataFrame:
+def lump_rare_frame(client_rows: DataFrame, col: str = "preferred_language", min_count: int = 60) -> DataFrame:
+    """Count each squished value over the clean client rows; values in
+    ``min_count`` or fewer rows become ``Other`` and non-answers stay as
+    rows with a null group, so the table shows how many rows they cover."""
     v = squish(col)
-    c = demographics.select(v.alias(col)).filter(F.col(col).isNotNull()).groupBy(col).agg(
+    c = client_rows.select(v.alias(col)).filter(F.col(col).isNotNull()).groupBy(col).agg(
         F.count(F.lit(1)).alias("n_rows"))
     group = (F.when(is_non_answer(F.col(col)), F.lit(None).cast("string"))
              .when(F.col("n_rows") > min_count, F.col(col)).otherwise(F.lit("Other")))
@@ -297,7 +301,7 @@ def lump_rare_frame(demographics: DataFrame, col: str = "preferred_language", mi
 
 def lump_rare_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preferred languages seen in 60 or fewer clean rows grouped as Other."""
-    return lump_rare_frame(_demographics(spark, data_dir))
+    return lump_rare_frame(unique_client_rows(read_table(spark, data_dir, "client_profiles")))
 
 
 # ---------------------------------------------------------------------------
