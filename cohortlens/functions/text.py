@@ -94,17 +94,30 @@ def round_digit(c) -> Column:
     return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1))
 
 
+# Ranges up to this width get a fast path for their plain digit spellings.
+FAST_PATH_MAX_WIDTH = 20
+
+
 def whole_number(c, lo: int | None = None, hi: int | None = None) -> Column:
     """Integer value of text spelling a whole number (``3``, `` 3 ``,
-    ``3.0``), optionally limited to ``[lo, hi]``; anything else is null."""
-    s = squish(c)
+    ``3.0``), optionally limited to ``[lo, hi]``; anything else is null.
+
+    Plain digit text inside a small range (nearly every answer) is read
+    without a regular expression; ``CASE WHEN`` evaluates the general
+    parse only for the remaining spellings."""
+    raw = _c(c)
+    s = squish(raw)
     value = s.try_cast("double").cast("int")
     ok = s.rlike(r"^[0-9]+(\.0+)?$")
     if lo is not None:
         ok = ok & (value >= lo)
     if hi is not None:
         ok = ok & (value <= hi)
-    return F.when(ok, value)
+    general = F.when(ok, value)
+    if lo is not None and hi is not None and 0 <= hi - lo <= FAST_PATH_MAX_WIDTH:
+        plain = raw.isin(*[str(v) for v in range(lo, hi + 1)])
+        return F.when(plain, raw.cast("int")).otherwise(general)
+    return general
 
 
 def norm_key(c) -> Column:

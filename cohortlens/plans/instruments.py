@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions import squish
+from cohortlens.functions import squish, whole_number
 
 
 @dataclass(frozen=True)
@@ -49,21 +49,45 @@ class Instrument:
 
 
 def text_value(raw: Column, inst: Instrument) -> Column:
-    """Numeric value of one answer text; unknown text is missing."""
-    raw = squish(raw)
+    """Numeric value of one answer text; unknown text is missing.
+
+    Digits are read with :func:`whole_number` (or as plain digits where the
+    instrument allows no other spelling); labels match ignoring case and
+    white space.  Text equal to a label as written in the codebook, or to a
+    plain digit, is read without a regular expression; ``CASE WHEN``
+    evaluates the general match only for the other spellings."""
     value = F.lit(None).cast("int")
+    fast: list[tuple[Column, Column]] = []
     if inst.digit_range is not None:
         lo, hi = inst.digit_range
-        pattern = r"^[0-9]+(\.0+)?$" if inst.whole_numbers else r"^[0-9]+$"
-        as_int = raw.try_cast("double").cast("int")
-        value = F.when(raw.rlike(pattern) & as_int.between(lo, hi), as_int)
+        if inst.whole_numbers:
+            value = whole_number(raw, lo, hi)
+        else:
+            s = squish(raw)
+            as_int = s.try_cast("int")
+            value = F.when(s.rlike(r"^[0-9]+$") & as_int.between(lo, hi), as_int)
+            fast.append((raw.isin(*[str(v) for v in range(lo, hi + 1)]), raw.cast("int")))
     if inst.labels:
-        lowered = F.lower(raw)
+        lowered = F.lower(squish(raw))
         lookup = F.lit(None).cast("int")
         for text, v in inst.labels.items():
             lookup = F.when(lowered == text, F.lit(v)).otherwise(lookup)
+            fast.append((raw == F.lit(_codebook_spelling(text)), F.lit(v)))
         value = F.coalesce(value, lookup) if inst.digit_range is not None else lookup
-    return value
+    if not fast:
+        return value
+    out = None
+    for cond, v in fast:
+        out = F.when(cond, v) if out is None else out.when(cond, v)
+    return out.otherwise(value)
+
+
+def _codebook_spelling(label: str) -> str:
+    """The usual export spelling of a lower-case label: first letter upper
+    case (``not at all`` -> ``Not at all``); SDQ labels capitalise each word."""
+    if label in ("not true", "somewhat true", "certainly true"):
+        return label.title()
+    return label[:1].upper() + label[1:]
 
 
 VALUES = "_item_values"

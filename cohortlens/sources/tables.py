@@ -2,14 +2,32 @@
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  Reads
 are lazy, so column pruning and filter pushdown reach the scan.
+
+A scan is split by files and row groups.  When a table arrives as fewer
+splits than the cluster has task slots (one small file, say), the
+CPU-bound text clean-up that follows would run on a few cores only, so
+such a table is spread by a hash of its unique ``row_id``: deterministic,
+so a lost task recomputes the same rows.  Large tables already have more
+splits than slots and are read as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.session import data_path
 
+BALANCE_KEY = "row_id"
+# Session setting that turns the balancing off ("false").
+BALANCE_SETTING = "cohortlens.read.balance"
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(data_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    df = spark.read.parquet(data_path(data_dir, name))
+    enabled = spark.conf.get(BALANCE_SETTING, "true").lower() != "false"
+    if balance and enabled and BALANCE_KEY in df.columns:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots, F.col(BALANCE_KEY))
+    return df
