@@ -138,13 +138,18 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("client_system_id"))
     write_table(real.join(dup_keys, "client_system_id", "left_semi"),
                 "clean_demographics_removed_duplicates")
-    counts = raw.agg(
+    # one (reason, n_rows) row per count: rows read, test-account rows, and
+    # rows of clients seen more than once
+    read_counts = raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(is_test_account("client_system_id", "provider_id")).alias("test_account_rows"),
-    ).crossJoin(
-        real.groupBy("client_system_id").count().agg(
-            F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("duplicate_rows"))
-    )
+    ).select(F.inline(F.array(
+        F.struct(F.lit("rows_in").alias("reason"), F.col("rows_in").alias("n_rows")),
+        F.struct(F.lit("test_account_rows").alias("reason"), F.col("test_account_rows").alias("n_rows")))))
+    dup_counts = real.groupBy("client_system_id").count().agg(
+        F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("n_rows")
+    ).select(F.lit("duplicate_rows").alias("reason"), "n_rows")
+    counts = read_counts.unionByName(dup_counts)
     write_table(counts, "clean_demographics_removed_counts")
     return clean.select(*CLEAN_DEMOGRAPHICS_COLUMNS)
 
