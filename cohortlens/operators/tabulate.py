@@ -61,12 +61,14 @@ def crosstab_with_margins(df: DataFrame, row: str, col: str, total_label: str =
 
 def suppress_column(counts: DataFrame, col: str, n: str = "n", row: str = "row",
                     total_label: str = "Total",
-                    threshold: int = SUPPRESSION_THRESHOLD) -> DataFrame:
+                    threshold: int = SUPPRESSION_THRESHOLD,
+                    by: Sequence[str] = ()) -> DataFrame:
     """Per column level: hide cells with ``n`` below the threshold (zeros
     included) as ``<11`` / ``suppressed``; hide the column total too when any
     cell in the column is hidden.  Visible cells show ``n`` and the percent
-    of the column total.  Hidden counts are not returned."""
-    w = Window.partitionBy(col)
+    of the column total.  Hidden counts are not returned.  ``by`` names
+    columns that separate independent tables stacked in ``counts``."""
+    w = Window.partitionBy(*by, col)
     is_total = F.col(row) == total_label
     small = (F.col(n) < threshold) & ~is_total
     total = F.max(F.when(is_total, F.col(n))).over(w)
@@ -74,7 +76,7 @@ def suppress_column(counts: DataFrame, col: str, n: str = "n", row: str = "row",
     hidden = F.when(is_total, any_small | (F.col(n) < threshold)).otherwise(F.col(n) < threshold)
     label = f"<{threshold}"
     return counts.select(
-        row, col,
+        *by, row, col,
         F.when(hidden, F.lit(label)).otherwise(F.col(n).cast("string")).alias("cell"),
         F.when(hidden, F.lit("suppressed")).otherwise(percent_text(F.col(n), total)).alias("pct"))
 

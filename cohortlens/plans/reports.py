@@ -3,7 +3,8 @@
 Every published table of the report is computed from one date-window
 filtered base (episodes with demographics, surveys, PHQ-9 pairs), counted
 per column, given a Total row and suppressed per column with
-:func:`cohortlens.operators.tabulate.suppress_column`.  The result is one
+:func:`cohortlens.operators.tabulate.suppress_column`.  All tables are
+stacked and counted together, so each source is scanned once.  The result is one
 long table ``(table, row_label, column_label, cell, pct)``; hidden counts
 never appear in it.  A cohort (for example the grants of one programme
 type) restricts every table to its providers.
@@ -32,28 +33,51 @@ REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2026, 6, 30)
 
 
-def _column_table(df: DataFrame, name: str, row: Column, col: Column, threshold: int,
-                  distinct_key: str | None = None) -> DataFrame:
-    """Counts of ``row`` levels per ``col`` level (nulls dropped) with a
-    Total row per column, suppressed per column."""
-    d = df.select(row.cast("string").alias("row_label"), col.cast("string").alias("column_label"),
-                  *([F.col(distinct_key)] if distinct_key else []))
-    d = d.filter(F.col("row_label").isNotNull() & F.col("column_label").isNotNull())
-    if distinct_key:
-        d = d.distinct()
-    counts = d.groupBy("row_label", "column_label").agg(F.count(F.lit(1)).alias("n"))
-    # zero-filled grid: every row level seen in the table for every column
-    lv = counts.agg(F.collect_set("row_label").alias("_r"), F.collect_set("column_label").alias("_c"))
-    grid = lv.select(F.explode("_r").alias("row_label"), "_c").select("row_label", F.explode("_c").alias("column_label"))
-    cells = grid.join(counts, ["row_label", "column_label"], "left").select(
-        "row_label", "column_label", F.coalesce("n", F.lit(0)).alias("n"))
-    if distinct_key:
-        totals = d.groupBy("column_label").agg(F.countDistinct(distinct_key).alias("n"))
-    else:
-        totals = cells.groupBy("column_label").agg(F.sum("n").alias("n"))
-    table = cells.unionByName(totals.select(F.lit("Total").alias("row_label"), "column_label", "n"))
-    out = suppress_column(table, "column_label", row="row_label", threshold=threshold)
-    return out.select(F.lit(name).alias("table"), "row_label", "column_label", "cell", "pct")
+def _cells(name: str, row: Column, col: Column, distinct_key: str | None = None) -> Column:
+    """One report table's contribution of a source row: its row and column
+    levels and, for tables that count clients, the client key."""
+    key = F.col(distinct_key).cast("string") if distinct_key else F.lit(None).cast("string")
+    return F.struct(F.lit(name).alias("table"), row.cast("string").alias("row_label"),
+                    col.cast("string").alias("column_label"), key.alias("key"))
+
+
+def stacked_tables(sources: list[tuple[DataFrame, list[Column]]], distinct_tables: set[str],
+                   threshold: int) -> DataFrame:
+    """Count, zero-fill, total and suppress several report tables at once.
+
+    Each source row is turned into one cell entry per table (``inline`` of
+    an array of structs), so every source is scanned once whatever the
+    number of tables, and all tables share one aggregation, one level grid
+    and one suppression window keyed by table and column.  Tables in
+    ``distinct_tables`` count distinct clients (cells and column totals);
+    the others count rows.  Rows with a null row or column level are left
+    out of their table.
+    """
+    long = None
+    for df, cells in sources:
+        part = df.select(F.inline(F.array(*cells)))
+        long = part if long is None else long.unionByName(part)
+    long = long.filter(F.col("row_label").isNotNull() & F.col("column_label").isNotNull())
+    counts_clients = F.col("table").isin(*sorted(distinct_tables)) if distinct_tables else F.lit(False)
+
+    def counted(keys: list[str]) -> DataFrame:
+        agg = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+                                      F.countDistinct("key").alias("_keys"))
+        return agg.select(*keys, F.when(counts_clients, F.col("_keys")).otherwise(F.col("_rows")).alias("n"))
+
+    counts = counted(["table", "row_label", "column_label"])
+    # zero-filled grid per table: every row level of the table for every column level
+    levels = counts.groupBy("table").agg(F.collect_set("row_label").alias("_r"),
+                                         F.collect_set("column_label").alias("_c"))
+    grid = levels.select("table", F.explode("_r").alias("row_label"), "_c") \
+        .select("table", "row_label", F.explode("_c").alias("column_label"))
+    cells = grid.join(counts, ["table", "row_label", "column_label"], "left").select(
+        "table", "row_label", "column_label", F.coalesce("n", F.lit(0)).alias("n"))
+    totals = counted(["table", "column_label"]).select(
+        "table", F.lit("Total").alias("row_label"), "column_label", "n")
+    out = suppress_column(cells.unionByName(totals), "column_label", row="row_label",
+                          threshold=threshold, by=["table"])
+    return out.select("table", "row_label", "column_label", "cell", "pct")
 
 
 def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFrame,
@@ -68,30 +92,28 @@ def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFra
         ep = ep.withColumn("provider_digits", provider_digits("provider_id")).join(cp, "provider_digits", "left_semi")
         sv = sv.withColumn("provider_digits", provider_digits("provider_id")).join(cp, "provider_digits", "left_semi")
         phq9_pairs = phq9_pairs.join(ep.select("client_system_id").distinct(), "client_system_id", "left_semi")
-    ep = ep.cache()
     rnd = F.col("funding_round")
-    tables = [
-        _column_table(ep, "clients_by_type", F.col("client_type"), rnd, threshold, "client_system_id"),
-        _column_table(ep, "clients_by_gender", F.col("gender_identity"), rnd, threshold, "client_system_id"),
-        _column_table(ep, "clients_by_race", F.col("race_code"), rnd, threshold, "client_system_id"),
-        _column_table(ep, "discharge_reason", F.col("reason_for_discharge"), rnd, threshold),
-        _column_table(ep.filter(is_completed()), "positive_outcomes", F.col("positive_outcomes"), rnd, threshold),
-        _column_table(sv, "satisfaction_top_box",
-                      F.when(F.col("q1_score").isin(4.0, 5.0), F.lit("Top box"))
-                      .when(F.col("q1_score").isNotNull(), F.lit("Other answer")), F.col("form"), threshold),
-        _column_table(sv, "satisfaction_composite",
-                      F.when(is_satisfied(), F.lit("Satisfied")).otherwise(F.lit("Not satisfied")),
-                      F.col("form"), threshold),
+    episode_tables = [
+        _cells("clients_by_type", F.col("client_type"), rnd, "client_system_id"),
+        _cells("clients_by_gender", F.col("gender_identity"), rnd, "client_system_id"),
+        _cells("clients_by_race", F.col("race_code"), rnd, "client_system_id"),
+        _cells("discharge_reason", F.col("reason_for_discharge"), rnd),
+        _cells("positive_outcomes", F.when(is_completed(), F.col("positive_outcomes")), rnd),
+    ]
+    survey_tables = [
+        _cells("satisfaction_top_box",
+               F.when(F.col("q1_score").isin(4.0, 5.0), F.lit("Top box"))
+               .when(F.col("q1_score").isNotNull(), F.lit("Other answer")), F.col("form")),
+        _cells("satisfaction_composite",
+               F.when(is_satisfied(), F.lit("Satisfied")).otherwise(F.lit("Not satisfied")), F.col("form")),
     ]
     label = F.lit(None).cast("string")
     for v, lab in OUTCOME_LABELS:
         label = F.when(F.col("positive_outcome") == v, F.lit(lab)).otherwise(label)
     pairs = phq9_pairs.filter(F.col("follow_up_date").between(lo, hi))
-    tables.append(_column_table(pairs, "phq9_outcomes", label, F.col("follow_up_quarter"), threshold))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    pair_tables = [_cells("phq9_outcomes", label, F.col("follow_up_quarter"))]
+    return stacked_tables([(ep, episode_tables), (sv, survey_tables), (pairs, pair_tables)],
+                          {"clients_by_type", "clients_by_gender", "clients_by_race"}, threshold)
 
 
 def _inputs(spark, data_dir):
