@@ -23,6 +23,7 @@ from cohortlens.functions import (
 )
 from cohortlens.operators.dedupe import keep_duplicated_keys
 from cohortlens.operators.lookup import bounded_broadcast
+from cohortlens.plans import instruments as I
 from cohortlens.plans import noms as N
 from cohortlens.plans import scoring as S
 from cohortlens.plans.cleaning import (
@@ -128,23 +129,16 @@ def sequential_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # discharge export against item-level pairs
 
-MATCH_INSTRUMENTS = {
-    "PHQ-9": S.phq9_pairs_frame,
-    "GAD-7": S.gad7_pairs_frame,
-    "PSS": S.pss_pairs_frame,
-    "BASIS-24": S.basis24_pairs_frame,
-}
+# Instruments whose discharge rows are matched with item-level pairs.
+MATCH_INSTRUMENTS = (I.PHQ9, I.GAD7, I.PSS, I.BASIS24)
 
 
 def match_rates_frame(episodes: DataFrame, forms: DataFrame) -> DataFrame:
-    disc = episodes.filter(F.col("pre_instrument").isin(*MATCH_INSTRUMENTS)).groupBy(
+    disc = episodes.filter(F.col("pre_instrument").isin(*[i.name for i in MATCH_INSTRUMENTS])).groupBy(
         F.col("pre_instrument").alias("instrument"), "client_system_id").agg(
         F.bool_or(F.col("post_score").isNotNull()).alias("with_post"))
-    items = None
-    for name, fn in MATCH_INSTRUMENTS.items():
-        part = fn(forms).select(F.lit(name).alias("instrument"), "client_system_id")
-        items = part if items is None else items.unionByName(part)
-    items = items.withColumn("on_item", F.lit(True))
+    items = S.stacked_pairs_frame(forms, MATCH_INSTRUMENTS).select(
+        "instrument", "client_system_id", F.lit(True).alias("on_item"))
     j = disc.join(items, ["instrument", "client_system_id"], "full")
     agg = j.groupBy("instrument").agg(
         F.count_if(F.col("with_post").isNotNull()).alias("n_discharge"),

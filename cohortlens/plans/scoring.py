@@ -113,6 +113,37 @@ def basis24_pairs_frame(forms: DataFrame) -> DataFrame:
                        banded=False, quarters=False)
 
 
+def stacked_pairs_frame(forms: DataFrame, instruments, per_version=("YOQ",)) -> DataFrame:
+    """First/last pairs of several single-score instruments from one scan.
+
+    Forms of all ``instruments`` are read together (one pushed-down ``IN``
+    filter), each scored by its own spec in a ``CASE`` on the instrument,
+    and paired in a single ``groupBy`` keyed by instrument and client, plus
+    the form version for instruments in ``per_version`` (their versions
+    are scored on different norms).  Returns ``instrument``,
+    ``client_system_id``, ``n_assessments``, both dates and scores and
+    ``days_since_initial``; the same pairs as the per-instrument jobs.
+    """
+    names = [inst.name for inst in instruments]
+    df = forms.filter(F.col("instrument").isin(*names))
+    df = df.withColumn("date", parse_mixed_date("date_completed"))
+    df = df.filter(F.col("date").between(F.lit(PERIOD_START), F.lit(PERIOD_END)))
+    name = F.col("instrument")
+    values = F.lit(None).cast("array<int>")
+    score = F.lit(None).cast("double")
+    for inst in instruments:
+        values = F.when(name == inst.name, I.item_values_expr(inst)).otherwise(values)
+        score = F.when(name == inst.name, I.score(inst)["score"]).otherwise(score)
+    df = df.withColumn(I.VALUES, values)
+    version = F.when(name.isin(*per_version), F.col("form_version")).alias("form_version")
+    scored = df.select("row_id", "client_system_id", "instrument", version, "date", score.alias("score"))
+    pairs = pair_first_last(scored, ["instrument", "client_system_id", "form_version"], ["score"])
+    return pairs.select(
+        "instrument", "client_system_id", "form_version", "n_assessments",
+        "initial_date", "initial_score", "follow_up_date", "follow_up_score",
+        F.datediff("follow_up_date", "initial_date").alias("days_since_initial"))
+
+
 def _score_and_pair(spark, data_dir, name, inst, banded, quarters, summary=False):
     scored = score_forms(_forms(spark, data_dir, inst.name), inst)
     scored = write_table(scored, f"{name}_scored_forms")

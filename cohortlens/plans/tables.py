@@ -151,27 +151,12 @@ def urban_rural_success_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # distributions
 
-PAIR_FRAMES = {
-    "PHQ-9": S.phq9_pairs_frame,
-    "GAD-7": S.gad7_pairs_frame,
-    "PSS": S.pss_pairs_frame,
-    "BASIS-24": S.basis24_pairs_frame,
-}
-
-
 def instrument_pairs(forms: DataFrame, with_yoq: bool = False) -> DataFrame:
-    """Pairs of several instruments stacked, tagged with the instrument."""
-    out = None
-    for name, fn in PAIR_FRAMES.items():
-        p = fn(forms).select(F.lit(name).alias("instrument"), "initial_score", "follow_up_score",
-                             "days_since_initial")
-        out = p if out is None else out.unionByName(p)
-    if with_yoq:
-        y = S.yoq_pairs_frame(forms).select(
-            F.lit("YOQ").alias("instrument"), "initial_score", "follow_up_score",
-            F.datediff("follow_up_date", "initial_date").alias("days_since_initial"))
-        out = out.unionByName(y)
-    return out
+    """Pairs of PHQ-9, GAD-7, PSS and BASIS-24 (and YOQ, per form version)
+    stacked and tagged with the instrument, from one scan of the forms."""
+    insts = [I.PHQ9, I.GAD7, I.PSS, I.BASIS24] + ([I.YOQ] if with_yoq else [])
+    return S.stacked_pairs_frame(forms, insts).select(
+        "instrument", "initial_score", "follow_up_score", "days_since_initial")
 
 
 def days_to_followup_five_number(spark: SparkSession, data_dir: str) -> DataFrame:
