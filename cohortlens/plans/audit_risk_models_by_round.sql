@@ -13,7 +13,7 @@ WITH r AS (
         count(*) FILTER (WHERE y AND x = 1) AS a, count(*) FILTER (WHERE NOT y AND x = 1) AS b,
         count(*) FILTER (WHERE y AND x = 0) AS c, count(*) FILTER (WHERE NOT y AND x = 0) AS d
     FROM r GROUP BY 1
-), judged AS (
+), classified AS (
     SELECT *, CASE WHEN n = 0 THEN 'no_rows'
                    WHEN a + c = 0 OR b + d = 0 THEN 'one_outcome_level'
                    WHEN a + b = 0 OR c + d = 0 THEN 'one_predictor_level'
@@ -24,4 +24,4 @@ WITH r AS (
 SELECT round, n, status,
     CASE WHEN status = 'ok' THEN ln((a * d)::DOUBLE / (b * c)) END AS estimate,
     CASE WHEN status = 'ok' THEN sqrt(1.0 / a + 1.0 / b + 1.0 / c + 1.0 / d) END AS se
-FROM judged
+FROM classified
