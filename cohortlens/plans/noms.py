@@ -224,10 +224,15 @@ def best_followup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairs_by_label_frame(scored: DataFrame) -> DataFrame:
-    valid = scored.filter(F.col("total").isNotNull())
-    initial = valid.filter(F.col("collection") == "Initial")
-    later = valid.filter(F.col("collection") != "Initial").groupBy("client_system_id").agg(
-        F.max_by(F.struct("row_id", "total"), F.struct("date", "row_id")).alias("fu"))
+    """Initial-labelled forms with a total, each with the client's latest
+    other form that has a total.  The follow-up side skips forms without a
+    total through a null ordering in ``max_by`` rather than a filter, so
+    the item parsing behind ``total`` is not copied into a pushed-down
+    filter."""
+    initial = scored.filter((F.col("collection") == "Initial") & F.col("total").isNotNull())
+    latest_valid = F.when(F.col("total").isNotNull(), F.struct("date", "row_id"))
+    later = scored.filter(F.col("collection") != "Initial").groupBy("client_system_id").agg(
+        F.max_by(F.struct("row_id", "total"), latest_valid).alias("fu"))
     j = initial.join(later, "client_system_id", "left")
     return j.select(
         "row_id", "client_system_id", F.col("date").alias("initial_date"),

@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_KEY = "cohortlens.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "cohortlens") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE is on so shuffles coalesce and skewed joins split at run time;
-    the session time zone is UTC because export timestamps are UTC.
+    the session time zone is UTC because export timestamps are UTC.  The
+    shuffle partition count is left to the cluster's configuration unless
+    given (AQE coalesces small partitions either way).
     """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
