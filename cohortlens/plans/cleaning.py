@@ -29,6 +29,7 @@ from cohortlens.functions import (
     whole_number,
 )
 from cohortlens.operators.dedupe import drop_duplicated_keys
+from cohortlens.operators.frames import classify_first_match
 from cohortlens.operators.lookup import bounded_broadcast
 from cohortlens.session import write_table
 from cohortlens.sources import read_table
@@ -340,12 +341,11 @@ def clean_auditor_reviews_frame(reviews: DataFrame) -> DataFrame:
     clin_q = quality_rating("clinical_data_quality")
     corrective = yes_no_flag("corrective_action_needed")
     risk = risk_rating("risk_assessment_rating")
-    pathway = (
-        F.when(F.coalesce(corrective == 1, F.lit(False)), F.lit("corrective"))
-        .when(F.coalesce(risk == 3, F.lit(False)), F.lit("high_risk"))
-        .when(F.coalesce((demo_q == "Low") | (clin_q == "Low"), F.lit(False)), F.lit("data_quality"))
-        .otherwise(F.lit("routine"))
-    )
+    pathway = classify_first_match([
+        (corrective == 1, "corrective"),
+        (risk == 3, "high_risk"),
+        ((demo_q == "Low") | (clin_q == "Low"), "data_quality"),
+    ], "routine")
     return reviews.select(
         "grant_id", "audit_staff", "round",
         yes_no_flag("data_submitted_on_time").alias("data_submitted"),

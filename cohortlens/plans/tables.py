@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import is_non_answer, parse_mixed_date, quarter_order_from_label, squish
+from cohortlens.operators.frames import label_by_share
 from cohortlens.operators.tabulate import (
     crosstab_with_margins,
     frequency_with_total,
@@ -336,15 +337,11 @@ def assessment_counts_with_total(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def grantee_mix_frame(grantees: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """Per round: shares of EBP and CDEP grants among non-excluded grants
+    and a ``Mostly X`` / ``Mixed`` label."""
     df = grantees.filter(~F.col("excluded"))
-    g = df.groupBy("round_label").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ebp_group") == "EBP").alias("_e"),
-        F.count_if(F.col("ebp_group") == "CDEP").alias("_c"))
-    se = F.col("_e") / F.col("n")
-    sc = F.col("_c") / F.col("n")
-    label = (F.when(se >= threshold, F.lit("Mostly EBP")).when(sc >= threshold, F.lit("Mostly CDEP"))
-             .otherwise(F.lit("Mixed")))
-    return g.select("round_label", "n", se.alias("share_ebp"), sc.alias("share_cdep"), label.alias("label"))
+    return label_by_share(df, ["round_label"], "ebp_group", ["EBP", "CDEP"], threshold).select(
+        "round_label", "n", "share_ebp", "share_cdep", "label")
 
 
 def grantee_mix_labels(spark: SparkSession, data_dir: str) -> DataFrame:
