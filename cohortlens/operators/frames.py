@@ -200,10 +200,11 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], names_to: st
 def to_wide(df: DataFrame, ids: Sequence[str], names_from: str, values: str,
             names: Sequence[str] | None = None) -> DataFrame:
     """Long to wide: one column per name (``names`` fixes the columns and
-    saves the pass that finds them)."""
+    saves the pass that finds them).  An id and name given several values
+    keep the largest, so a recomputed task gives the same table."""
     g = df.groupBy(*ids)
     g = g.pivot(names_from, list(names)) if names is not None else g.pivot(names_from)
-    return g.agg(F.first(values, ignorenulls=True))
+    return g.agg(F.max(values))
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
