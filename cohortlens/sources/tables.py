@@ -27,7 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = Tr
     df = spark.read.parquet(data_path(data_dir, name))
     enabled = spark.conf.get(BALANCE_SETTING, "true").lower() != "false"
     if balance and enabled and BALANCE_KEY in df.columns:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots, F.col(BALANCE_KEY))
+        splits = _split_count(spark, df)
+        if splits is not None and splits[0] < splits[1]:
+            df = df.repartition(splits[1], F.col(BALANCE_KEY))
     return df
+
+
+def _split_count(spark: SparkSession, df: DataFrame) -> tuple[int, int] | None:
+    """(scan splits, task slots), or None where the session does not expose
+    them (a Spark Connect client), in which case tables are read as split."""
+    try:
+        return df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
