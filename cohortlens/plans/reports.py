@@ -27,6 +27,7 @@ from cohortlens.plans.cleaning import (
 )
 from cohortlens.plans.indicators import is_completed, is_satisfied
 from cohortlens.plans.tables import OUTCOME_LABELS
+from cohortlens.session import cut_lineage
 from cohortlens.sources import read_table
 
 REPORT_START = dt.date(2024, 1, 1)
@@ -60,12 +61,18 @@ def stacked_tables(sources: list[tuple[DataFrame, list[Column]]], distinct_table
     long = long.filter(F.col("row_label").isNotNull() & F.col("column_label").isNotNull())
     counts_clients = F.col("table").isin(*sorted(distinct_tables)) if distinct_tables else F.lit(False)
 
-    def counted(keys: list[str]) -> DataFrame:
-        agg = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
-                                      F.countDistinct("key").alias("_keys"))
-        return agg.select(*keys, F.when(counts_clients, F.col("_keys")).otherwise(F.col("_rows")).alias("n"))
-
-    counts = counted(["table", "row_label", "column_label"])
+    # cells (table, row, column) and column totals (table, column) from one
+    # aggregation: a rollup whose two finest grouping levels are kept.  The
+    # result is small (one row per cell) and feeds three consumers, so it is
+    # checkpointed: the sources are read once and a lost executor does not
+    # send the grid and totals back to the raw tables.
+    rolled = long.rollup("table", "column_label", "row_label").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("_rows"),
+        F.countDistinct("key").alias("_keys"))
+    rolled = cut_lineage(rolled.filter(F.col("_level") <= 1).select(
+        "_level", "table", "row_label", "column_label",
+        F.when(counts_clients, F.col("_keys")).otherwise(F.col("_rows")).alias("n")))
+    counts = rolled.filter(F.col("_level") == 0).drop("_level")
     # zero-filled grid per table: every row level of the table for every column level
     levels = counts.groupBy("table").agg(F.collect_set("row_label").alias("_r"),
                                          F.collect_set("column_label").alias("_c"))
@@ -73,7 +80,7 @@ def stacked_tables(sources: list[tuple[DataFrame, list[Column]]], distinct_table
         .select("table", "row_label", F.explode("_c").alias("column_label"))
     cells = grid.join(counts, ["table", "row_label", "column_label"], "left").select(
         "table", "row_label", "column_label", F.coalesce("n", F.lit(0)).alias("n"))
-    totals = counted(["table", "column_label"]).select(
+    totals = rolled.filter(F.col("_level") == 1).select(
         "table", F.lit("Total").alias("row_label"), "column_label", "n")
     out = suppress_column(cells.unionByName(totals), "column_label", row="row_label",
                           threshold=threshold, by=["table"])
