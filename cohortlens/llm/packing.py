@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -27,8 +27,8 @@ from cohortlens.session import cut_lineage
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 10
-#: Distinct words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a Python worker remembers at a time.
+REMEMBERED_WORDS = 1_500_000
 
 #: A letter and a mark after it are never in one token: "word" and "word," then share their ids.
 _LETTERS = separators((0x41, 0x5A), (0x61, 0x7A))
@@ -59,21 +59,28 @@ class WordEncoder:
         ends = len(self.ids) + np.cumsum(sizes)
         added = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
         self.ids = np.concatenate([self.ids, added])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.places = np.concatenate([self.places, [ends - sizes, ends]], axis=1)[:, order]
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.places = np.insert(self.places, at, [ends - sizes, ends], axis=1)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         words = words_of(column, WHITE_SPACE, lower=False, cut=(_LETTERS, _MARKS))
-        distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        order = np.argsort(words.hashes)
+        distinct = words.hashes[order]
+        begins = np.ones(len(distinct), dtype=bool)
+        begins[1:] = distinct[1:] != distinct[:-1]
+        distinct, first = distinct[begins], order[begins]
+        inverse = np.empty(len(order), dtype=np.int64)
+        inverse[order] = np.cumsum(begins) - 1
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
             self._learn(distinct[new], [words.text(i).decode() for i in first[new]])
-        starts, ends = self.places[:, np.searchsorted(self.known, distinct)]
+            at = np.searchsorted(self.known, distinct)
+        starts, ends = self.places[:, at]
         sizes = (ends - starts)[inverse]
         total = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(starts[inverse] - total[:-1], sizes) + np.arange(total[-1])
@@ -116,9 +123,15 @@ def curve_keys(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, hilbert_keys(cells, BITS), 0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words it has met."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return WordEncoder(Tokenizer.from_str(tokenizer))
+
+
 def _encode(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    encoder = WordEncoder(Tokenizer.from_str(tokenizer.value))
+    encoder = _encoder(tokenizer.value)
     for batch in small_slices(batches):
         ids, counts = encoder.encode(batch.column("text"))
         ends = np.cumsum(counts)
