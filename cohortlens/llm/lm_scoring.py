@@ -37,6 +37,15 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype=kind)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, which are small numbers."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, "u8"), dtype=np.uint64)
+
+
 def text_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text in its context, and the number of bytes of each text.
 
@@ -103,13 +112,13 @@ def _gather(table: pa.Table) -> pa.Table:
     for name, found in (("gram", grams), ("word", tokens)):
         keys, counts = _counted(found)
         part = _parts(keys, name == "gram")
-        columns[f"{name}s"] = [_pack(keys[part == p]) for p in range(PARTS)]
+        columns[f"{name}s"] = [_pack_keys(keys[part == p]) for p in range(PARTS)]
         columns[f"{name}_counts"] = [_pack(counts[part == p].astype(np.uint32)) for p in range(PARTS)]
     return pa.table({"block": pa.array([table.column("block")[0].as_py()] * PARTS, pa.int32()), **columns})
 
 
 def _merged(table: pa.Table, name: str) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    keys = [_unpack(x, "u8") for x in table.column(f"{name}s").to_pylist()]
+    keys = [_unpack_keys(x) for x in table.column(f"{name}s").to_pylist()]
     counts = [_unpack(x, "u4") for x in table.column(f"{name}_counts").to_pylist()]
     return keys, *_counted(list(zip(keys, counts, strict=True)))
 
@@ -143,7 +152,7 @@ def _answer(top: Broadcast, table: pa.Table) -> pa.Table:
 
 
 def _look_up(answers: pa.Table, keys: str, values: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    known = np.concatenate([_unpack(x, "u8") for x in answers.column(keys).to_pylist()])
+    known = np.concatenate([_unpack_keys(x) for x in answers.column(keys).to_pylist()])
     found = np.concatenate([_unpack(x, kind) for x in answers.column(values).to_pylist()])
     order = np.argsort(known)
     return known[order], found[order]

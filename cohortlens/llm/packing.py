@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 DIMENSIONS, BITS = 4, 10
 #: Distinct words whose ids a Python worker remembers at a time.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 #: A letter and a mark after it are never in one token: "word" and "word," then share their ids.
 _LETTERS = separators((0x41, 0x5A), (0x61, 0x7A))
@@ -54,11 +54,13 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in found])
+        found, sizes = [], np.zeros(len(texts), dtype=np.int64)
+        for at in range(0, len(texts), 4096):
+            some = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)]
+            sizes[at : at + 4096] = [len(ids) for ids in some]
+            found.append(np.fromiter(chain.from_iterable(some), dtype=np.uint32))
         ends = len(self.ids) + np.cumsum(sizes)
-        added = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
-        self.ids = np.concatenate([self.ids, added])
+        self.ids = np.concatenate([self.ids, *found])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.places = np.insert(self.places, at, [ends - sizes, ends], axis=1)
@@ -161,6 +163,7 @@ def cut_pieces(lengths: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill sequences from documents in the order they come."""
+    _encoder.cache_clear()  # its words are not needed any more
     sequence = TaskContext.get().partitionId() << 40
     docs = np.zeros((3, 0), dtype=np.int64)  # id, tokens of the whole document, tokens before the open part
     named = np.zeros(0, dtype=bool)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes and rows handled at once; temporary arrays take a small multiple of this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -60,6 +60,9 @@ def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Ite
             stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow keeps freed memory for itself; a Python worker shares its executor's memory with others.
+        del batch, ends
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
