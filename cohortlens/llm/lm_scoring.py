@@ -30,11 +30,14 @@ _SPACE, _STOP = 32, 10
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compress numbers, first bytes of all numbers first, as most are alike there."""
+    values = np.ascontiguousarray(values).ravel()
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype=kind)
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
