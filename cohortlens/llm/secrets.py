@@ -28,6 +28,8 @@ CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{5,}"
 #: Natural logarithm of how much likelier the random model must be.
 MIN_LOG_RATIO = 12.0
+#: Weight of a character's general share against the counts after another character.
+SMOOTHING = 4.0
 #: Documents that the models are fitted on, about; all labelled strings in them count.
 SAMPLE_DOCUMENTS = 4_000
 
@@ -83,21 +85,25 @@ def fit_log_ratios(samples: DataFrame) -> list[float]:
     """Fit both models and return the log-likelihood ratio of every pair of characters.
 
     Only counts of character pairs reach the driver, at most two for each pair of
-    ``CHARACTERS``.  Both models are smoothed towards equal chances, so without
-    samples every ratio is 0.
+    ``CHARACTERS``.  Pairs are smoothed towards how often their second character
+    comes at all; without samples every ratio is 0.
     """
     size = len(CHARACTERS) + 1
     codes = F.transform(F.split("string", ""), lambda c: F.instr(F.lit(CHARACTERS), c))
     coded = samples.select("is_random", codes.alias("codes"))
     pairs = F.arrays_zip(F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes")).alias("b"))
     counts = coded.where(F.size("codes") > 1).select("is_random", F.explode(pairs).alias("pair"))
-    table = {label: [[1.0] * size for _ in range(size)] for label in (True, False)}
+    table = {label: [[0.0] * size for _ in range(size)] for label in (True, False)}
     for label, a, b, n in counts.groupBy("is_random", "pair.a", "pair.b").count().collect():
         table[label][a][b] += n
-    return [
-        math.log(table[True][a][b] / sum(table[True][a])) - math.log(table[False][a][b] / sum(table[False][a]))
-        for a in range(size) for b in range(size)
-    ]
+    chances = {}
+    for label, rows in table.items():
+        totals = [sum(column) + 0.5 for column in zip(*rows, strict=True)]
+        share = [total / sum(totals) for total in totals]
+        chances[label] = [
+            math.log((row[b] + SMOOTHING * share[b]) / (sum(row) + SMOOTHING)) for row in rows for b in range(size)
+        ]
+    return [random - ordinary for random, ordinary in zip(chances[True], chances[False], strict=True)]
 
 
 def log_ratio(text: Column, ratios: list[float]) -> Column:
