@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import norm_key
-from cohortlens.operators.lookup import bounded_broadcast
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def override_values(df: DataFrame, rules: DataFrame, key: str, col: str,
     ``only_over`` the rule replaces only those placeholder values (use
     ``None`` in the list for nulls); otherwise it always wins.  The rule
     table is broadcast only when its size is within bounds."""
-    r = bounded_broadcast(rules.select(F.col(key).alias("_rule_key"), F.col("value").alias("_rule_value")))
+    r = rules.select(F.col(key).alias("_rule_key"), F.col("value").alias("_rule_value"))
     j = df.join(r, df[key] == r["_rule_key"], "left")
     current = F.col(col)
     if only_over is None:

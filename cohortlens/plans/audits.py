@@ -22,7 +22,6 @@ from cohortlens.functions import (
     squish,
 )
 from cohortlens.operators.dedupe import keep_duplicated_keys
-from cohortlens.operators.lookup import bounded_broadcast
 from cohortlens.plans import instruments as I
 from cohortlens.plans import noms as N
 from cohortlens.plans import scoring as S
@@ -268,7 +267,12 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_summary_frame(drift: DataFrame, epsilon: float = 1e-9) -> DataFrame:
     d, n = F.col("diff_pct"), F.col("diff_n")
     changed = (F.abs(d) > epsilon) | (d.isNull() & (n != 0))
-    pct_order = F.struct(d.isNull(), -F.abs(d), F.col("level"))
+    # Shifts are compared as whole numbers on the common denominator of both
+    # totals: as rounded percentages equal shifts would not always tie.
+    totals = Window.partitionBy("provider_id", "field")
+    drift = drift.withColumn("_shift", F.abs(
+        F.col("n_new") * F.sum("n_old").over(totals) - F.col("n_old") * F.sum("n_new").over(totals)))
+    pct_order = F.struct(d.isNull(), -F.col("_shift"), F.col("level"))
     n_order = F.struct(-F.abs(n), F.col("level"))
     g = drift.groupBy("provider_id", "field").agg(
         F.count_if(F.coalesce(changed, F.lit(False))).alias("n_levels_changed"),
@@ -461,7 +465,7 @@ def discharge_by_region_frame(episodes: DataFrame, grantees: DataFrame) -> DataF
     region_of = g.groupBy("_digits").agg(F.min_by("county_region", "grant_id").alias("region"))
     ep = episodes.filter(F.col("reason_for_discharge").isNotNull()).select(
         provider_digits("provider_id").alias("_digits"), is_successful(F.col("reason_for_discharge")).alias("_ok"))
-    j = ep.join(bounded_broadcast(region_of), "_digits", "left")
+    j = ep.join(region_of, "_digits", "left")
     return j.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.count_if("_ok").alias("n_success")) \
         .withColumn("pct", pct(F.col("n_success"), F.col("n")))
 

@@ -30,7 +30,6 @@ from cohortlens.functions import (
 )
 from cohortlens.operators.dedupe import drop_duplicated_keys
 from cohortlens.operators.frames import classify_first_match
-from cohortlens.operators.lookup import bounded_broadcast
 from cohortlens.session import write_table
 from cohortlens.sources import read_table
 
@@ -289,8 +288,8 @@ def clean_grantee_master_frame(grantees: DataFrame, county_regions: DataFrame) -
     county = F.when(county != "", county)
     group = F.upper(squish("ebp_vs_cdep"))
     region_text = squish("region")
-    lookup = bounded_broadcast(county_regions.select(
-        F.col("county").alias("_county"), F.col("region").cast("int").alias("county_region")))
+    lookup = county_regions.select(
+        F.col("county").alias("_county"), F.col("region").cast("int").alias("county_region"))
     base = grantees.select(
         "grant_id", "provider_name", "provider_id",
         round_label("funding_round").alias("round_label"),

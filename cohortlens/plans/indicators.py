@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import squish
-from cohortlens.operators.lookup import bounded_broadcast
 from cohortlens.plans.cleaning import (
     clean_demographics_frame,
     clean_episodes_frame,
@@ -125,8 +124,8 @@ def improved_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_outcomes_frame(episodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Classify each episode's change with its instrument's rule."""
-    r = bounded_broadcast(rules.select(
-        F.col("trimmed_pre_assessment_name").alias("_rule_name"), "higher_is_better", "min_change"))
+    r = rules.select(
+        F.col("trimmed_pre_assessment_name").alias("_rule_name"), "higher_is_better", "min_change")
     j = episodes.join(r, episodes["pre_instrument"] == r["_rule_name"], "left")
     diff = F.col("post_score") - F.col("pre_score")
     change = F.when(F.col("higher_is_better"), diff).otherwise(-diff)

@@ -2,23 +2,22 @@
 
 * :func:`read_export` - single-header CSV read as text, with several
   non-answer tokens turned into null and column names cleaned.
-* :func:`read_two_row_header` - CSV exports whose column names span two
-  header rows (a question row filled rightwards, and a Response / Score
-  row).  Only the two header lines are read on the driver; the body is a
-  parallel CSV scan with an explicit all-text schema.
-* :func:`scan_with_provenance` - recursive scan of export folders that
-  tags every row with its file and parent folder.
+* :func:`read_files` - every export file under a folder, with its path.
+* :func:`parse_two_row_exports` - the forms in CSV exports whose column names
+  span two header rows (questions, and Response / Score below them).
 * :func:`write_bundle` - a named set of tables, one folder each.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 NA_TOKENS = ("-", "", "NA", "N/A")
 
@@ -64,84 +63,78 @@ def read_export(spark: SparkSession, path: str | list[str], tokens: Sequence[str
     return null_tokens(df, tokens)
 
 
-def _first_lines(spark: SparkSession, path: str, k: int = 2) -> list[list[str]]:
-    """First ``k`` CSV records of one file, parsed on the driver."""
-    import csv
-    import io
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """All CSV files under ``root``, however deep: ``file_path`` and ``content``.
 
-    head = spark.read.text(path).limit(k * 4).collect()
-    text = "\n".join(r.value for r in head)
-    reader = csv.reader(io.StringIO(text))
-    return [row for _, row in zip(range(k), reader)]
+    Empty files are listed too.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))
+    return files.select(F.col("path").alias("file_path"), F.decode("content", "UTF-8").alias("content"))
 
 
-def two_row_names(question_row: Sequence[str], answer_row: Sequence[str]) -> list[str]:
-    """Column names from the two header rows.
+FORM_FIELDS = {
+    "Form ID": "form_id", "Client System ID": "client_system_id", "Provider System ID": "provider_system_id",
+    "Collection": "collection", "Date Completed": "date_completed",
+}
+_FORM_SCHEMA = pa.schema([
+    ("record_number", pa.int32()), *((name, pa.string()) for name in FORM_FIELDS.values()),
+    ("answers", pa.list_(pa.struct([("question", pa.string()), ("response", pa.string()), ("score", pa.string())]))),
+    ("notes", pa.list_(pa.string())),
+])
 
-    The question row is filled rightwards and squished, then joined to the
-    answer-row label; columns before the first question use the answer row
-    alone.
-    """
-    names, current = [], None
-    for q, a in zip(question_row, answer_row):
-        q = " ".join((q or "").split())
-        if q:
-            current = q
-        names.append(f"{current} {a}" if current else (a or ""))
-    return clean_names(names)
-
-
-def read_two_row_header(spark: SparkSession, paths: Sequence[str],
-                        tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Read exports with two header rows.  Files are grouped by header
-    layout and the groups unioned by name."""
-    layouts: dict[tuple, list[str]] = {}
-    headers: dict[tuple, tuple[list[str], list[str]]] = {}
-    for p in paths:
-        q, a = _first_lines(spark, p, 2)
-        key = (tuple(q), tuple(a))
-        layouts.setdefault(key, []).append(p)
-        headers[key] = (q, a)
-    out = None
-    for key, files in layouts.items():
-        q, a = headers[key]
-        names = two_row_names(q, a)
-        schema = StructType([StructField(n, StringType()) for n in names])
-        body = spark.read.option("header", False).option("escape", '"').schema(schema).csv(files)
-        # drop the two header records of every file
-        is_header = F.lit(False)
-        for row in (q, a):
-            cond = F.lit(True)
-            for n, v in zip(names, row):
-                cond = cond & F.col(n).eqNullSafe(F.lit(v if v != "" else None))
-            is_header = is_header | cond
-        body = null_tokens(body.filter(~is_header), tokens).withColumn(
-            "_source_file", F.col("_metadata.file_path"))
-        out = body if out is None else out.unionByName(body, allowMissingColumns=True)
-    return out
 
+def two_row_records(content: str) -> list[dict]:
+    """The forms in one file, numbered from 1; fewer than three records hold none.
 
-def scan_with_provenance(spark: SparkSession, root: str, glob: str = "*", fmt: str = "parquet",
-                         folder_pattern: str | None = None, schema: StructType | None = None) -> DataFrame:
-    """Recursive scan under ``root`` limited to files matching ``glob``,
-    tagging each row with its file and parent folder, optionally keeping
-    only folders whose name matches ``folder_pattern``."""
-    reader = spark.read.format(fmt).option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(root)
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
-    df = df.withColumn("_source_file", path).withColumn("_source_folder", folder)
-    if folder_pattern:
-        df = df.filter(F.col("_source_folder").rlike(folder_pattern))
-    return df
-
-
-def manifest(tagged: DataFrame) -> DataFrame:
-    """Files read, with their folder and row counts."""
-    return tagged.groupBy("_source_folder", "_source_file").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.col("_source_folder").alias("folder"), F.col("_source_file").alias("file"), "n_rows")
+    A question stands over its first column only and counts for the columns
+    after it, up to the next one.  Missing cells are null.
+    """
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
+    records = [r for r in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if r]
+    if len(records) < 3:
+        return []
+    questions, labels = records[:2]
+    forms = []
+    for number, record in enumerate(records[2:], start=1):
+        form = {"record_number": number, "answers": [], "notes": []}
+        question = None
+        for place, label in enumerate(labels):
+            question = " ".join(questions[place].split()) or question if place < len(questions) else question
+            cell = record[place].strip() if place < len(record) else ""
+            value = None if cell in NA_TOKENS else cell
+            if label in FORM_FIELDS:
+                form[FORM_FIELDS[label]] = value
+            elif label == "Response":
+                form["answers"].append({"question": question, "response": value})
+            elif label == "Score" and form["answers"]:
+                form["answers"][-1]["score"] = value
+            else:
+                form["notes"].append(value)
+        forms.append(form)
+    return forms
+
+
+def parse_two_row_exports(files: DataFrame) -> DataFrame:
+    """One row per form of each file: the columns of ``files`` but ``content``, then the form's.
+
+    A file is parsed as a whole, as quoted cells may hold line breaks; files are
+    spread over the tasks.  Null or empty content has no forms.
+    """
+    kept = [c for c in files.columns if c != "content"]
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for place, content in enumerate(batch.column("content").to_pylist()):
+                if forms := two_row_records(content or ""):
+                    parsed = pa.RecordBatch.from_pylist(forms, schema=_FORM_SCHEMA)
+                    own = batch.select(kept).take(pa.array([place] * len(forms)))
+                    yield pa.RecordBatch.from_arrays([*own.columns, *parsed.columns], names=[*kept, *_FORM_SCHEMA.names])
+
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in files.select(*kept).dtypes)
+    texts = ", ".join(f"{name} string" for name in FORM_FIELDS.values())
+    return files.mapInArrow(parse, f"{fields}, record_number int, {texts}, "
+                            "answers array<struct<question: string, response: string, score: string>>, notes array<string>")
 
 
 def write_bundle(tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,

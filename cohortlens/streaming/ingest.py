@@ -23,11 +23,20 @@ from cohortlens.session import ensure_checkpoint_dir, output_path
 MAX_FILES_PER_BATCH = 100
 
 
+def _stored_rows(spark: SparkSession, table: str, schema: StructType) -> int:
+    """Rows of the table so far; Parquet keeps them in its file footers."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output_path(spark, table))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return 0
+    return spark.read.schema(schema).parquet(output_path(spark, table)).count()
+
+
 def ingest_new_exports(spark: SparkSession, drop_dir: str, table: str, schema: StructType,
                        max_files_per_batch: int = MAX_FILES_PER_BATCH) -> int:
     """Append every not yet ingested Parquet file of ``drop_dir`` to the
     table ``table`` under the output root, tagging rows with their source
     file.  Returns the number of rows appended by this call."""
+    before = _stored_rows(spark, table, schema)
     checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{table}"
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_batch)
@@ -40,4 +49,4 @@ def ingest_new_exports(spark: SparkSession, drop_dir: str, table: str, schema: S
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return _stored_rows(spark, table, stream.schema) - before

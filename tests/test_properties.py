@@ -142,17 +142,3 @@ def test_band_edges(spark):
     bands = [r.b for r in df.select(I.band_of(F.col("s"), I.PHQ9.bands).alias("b")).collect()]
     assert bands == ["minimal", "minimal", "mild", "mild", "moderate", "moderate",
                      "moderately severe", "moderately severe", "severe", "severe"]
-
-
-def test_read_balancing_does_not_change_results(spark, odd_dir):
-    names = ["clean_demographics", "score_and_pair_sdq", "noms_item_pairs", "period_report",
-             "duplicate_conflict_profile", "stratified_sample"]
-    results = {}
-    for setting in ("true", "false"):
-        spark.conf.set("cohortlens.read.balance", setting)
-        try:
-            results[setting] = {n: sorted(map(tuple, job(n)(spark, odd_dir).collect()), key=str) for n in names}
-        finally:
-            spark.conf.unset("cohortlens.read.balance")
-    for n in names:
-        assert results["true"][n] == results["false"][n], n
