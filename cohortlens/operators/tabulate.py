@@ -62,12 +62,14 @@ def crosstab_with_margins(df: DataFrame, row: str, col: str, total_label: str =
 def suppress_column(counts: DataFrame, col: str, n: str = "n", row: str = "row",
                     total_label: str = "Total",
                     threshold: int = SUPPRESSION_THRESHOLD,
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), hide_shares: bool = False) -> DataFrame:
     """Per column level: hide cells with ``n`` below the threshold (zeros
     included) as ``<11`` / ``suppressed``; hide the column total too when any
     cell in the column is hidden.  Visible cells show ``n`` and the percent
     of the column total.  Hidden counts are not returned.  ``by`` names
-    columns that separate independent tables stacked in ``counts``."""
+    columns that separate independent tables stacked in ``counts``.  With
+    ``hide_shares`` no percent is shown in a column whose total is hidden: a
+    count and its percent give the total back, and with it a single hidden cell."""
     w = Window.partitionBy(*by, col)
     is_total = F.col(row) == total_label
     small = (F.col(n) < threshold) & ~is_total
@@ -75,10 +77,11 @@ def suppress_column(counts: DataFrame, col: str, n: str = "n", row: str = "row",
     any_small = F.max(small.cast("int")).over(w) == 1
     hidden = F.when(is_total, any_small | (F.col(n) < threshold)).otherwise(F.col(n) < threshold)
     label = f"<{threshold}"
+    hidden_share = (hidden | any_small | (total < threshold)) if hide_shares else hidden
     return counts.select(
         *by, row, col,
         F.when(hidden, F.lit(label)).otherwise(F.col(n).cast("string")).alias("cell"),
-        F.when(hidden, F.lit("suppressed")).otherwise(percent_text(F.col(n), total)).alias("pct"))
+        F.when(hidden_share, F.lit("suppressed")).otherwise(percent_text(F.col(n), total)).alias("pct"))
 
 
 def frequency_with_total(df: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -28,14 +28,14 @@ WITH clean_ep AS (
     JOIN g ON ep.digits = g.digits
     WHERE g.digits IS NOT NULL
 ), by_name AS (
-    SELECT provider, count(DISTINCT master_name) AS k, min(master_name) AS name_only FROM pairs GROUP BY 1
+    SELECT provider, digits, count(DISTINCT master_name) AS k, min(master_name) AS name_only FROM pairs GROUP BY 1, 2
 ), by_round AS (
-    SELECT provider, funding_round, count(DISTINCT master_name) AS kr, min(master_name) AS name_round
-    FROM pairs WHERE funding_round = round GROUP BY 1, 2
+    SELECT provider, digits, funding_round, count(DISTINCT master_name) AS kr, min(master_name) AS name_round
+    FROM pairs WHERE funding_round = round GROUP BY 1, 2, 3
 )
 SELECT ep.row_id, ep.provider, ep.funding_round,
     CASE WHEN n.k = 1 THEN n.name_only WHEN r.kr = 1 THEN r.name_round ELSE ep.provider END AS corrected_provider,
     CASE WHEN n.k = 1 THEN 'unambiguous' WHEN r.kr = 1 THEN 'by_round' ELSE 'unchanged' END AS method
 FROM ep
-LEFT JOIN by_name n ON ep.provider = n.provider
-LEFT JOIN by_round r ON ep.provider = r.provider AND ep.funding_round = r.funding_round
+LEFT JOIN by_name n ON ep.provider = n.provider AND ep.digits = n.digits
+LEFT JOIN by_round r ON ep.provider = r.provider AND ep.digits = r.digits AND ep.funding_round = r.funding_round

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import provider_digits
+from cohortlens.functions import provider_digits, squish
 from cohortlens.operators.tabulate import SUPPRESSION_THRESHOLD, suppress_column
 from cohortlens.plans import scoring as S
 from cohortlens.plans.cleaning import (
@@ -33,6 +33,15 @@ from cohortlens.sources import read_table
 REPORT_START = dt.date(2024, 1, 1)
 REPORT_END = dt.date(2026, 6, 30)
 
+# Further tables of distinct clients by funding round, with the field each is about.
+CLIENT_FIELDS = {
+    "clients_by_insurance": "insurance_status",
+    "clients_by_sexual_orientation": "sexual_orientation",
+    "clients_by_primary_language": "primary_language",
+    "clients_by_housing": "housing_status",
+    "clients_by_caregiver_education": "highest_caregiver_education_level",
+}
+
 
 def _cells(name: str, row: Column, col: Column, distinct_key: str | None = None) -> Column:
     """One report table's contribution of a source row: its row and column
@@ -62,14 +71,15 @@ def stacked_tables(sources: list[tuple[DataFrame, list[Column]]], distinct_table
     counts_clients = F.col("table").isin(*sorted(distinct_tables)) if distinct_tables else F.lit(False)
 
     # cells (table, row, column) and column totals (table, column) from one
-    # aggregation: a rollup whose two finest grouping levels are kept.  The
+    # aggregation over these two groupings.  The
     # result is small (one row per cell) and feeds three consumers, so it is
     # checkpointed: the sources are read once and a lost executor does not
     # send the grid and totals back to the raw tables.
-    rolled = long.rollup("table", "column_label", "row_label").agg(
+    column = ["table", "column_label"]
+    rolled = long.groupingSets([[*column, "row_label"], column], *column, "row_label").agg(
         F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("_rows"),
         F.countDistinct("key").alias("_keys"))
-    rolled = cut_lineage(rolled.filter(F.col("_level") <= 1).select(
+    rolled = cut_lineage(rolled.select(
         "_level", "table", "row_label", "column_label",
         F.when(counts_clients, F.col("_keys")).otherwise(F.col("_rows")).alias("n")))
     counts = rolled.filter(F.col("_level") == 0).drop("_level")
@@ -83,7 +93,7 @@ def stacked_tables(sources: list[tuple[DataFrame, list[Column]]], distinct_table
     totals = rolled.filter(F.col("_level") == 1).select(
         "table", F.lit("Total").alias("row_label"), "column_label", "n")
     out = suppress_column(cells.unionByName(totals), "column_label", row="row_label",
-                          threshold=threshold, by=["table"])
+                          threshold=threshold, by=["table"], hide_shares=True)
     return out.select("table", "row_label", "column_label", "cell", "pct")
 
 
@@ -100,7 +110,12 @@ def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFra
         sv = sv.withColumn("provider_digits", provider_digits("provider_id")).join(cp, "provider_digits", "left_semi")
         phq9_pairs = phq9_pairs.join(ep.select("client_system_id").distinct(), "client_system_id", "left_semi")
     rnd = F.col("funding_round")
+    ethnicity = F.when(F.col("ethnicity").contains(","), F.lit("Several answers")).otherwise(F.col("ethnicity"))
     episode_tables = [
+        _cells("clients_served", F.lit("Started"), rnd, "client_system_id"),
+        _cells("clients_ended", F.when(F.col("intervention_end").isNotNull(), F.lit("Ended")), rnd, "client_system_id"),
+        _cells("clients_by_ethnicity", ethnicity, rnd, "client_system_id"),
+        *(_cells(table, F.col(field), rnd, "client_system_id") for table, field in CLIENT_FIELDS.items()),
         _cells("clients_by_type", F.col("client_type"), rnd, "client_system_id"),
         _cells("clients_by_gender", F.col("gender_identity"), rnd, "client_system_id"),
         _cells("clients_by_race", F.col("race_code"), rnd, "client_system_id"),
@@ -108,6 +123,7 @@ def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFra
         _cells("positive_outcomes", F.when(is_completed(), F.col("positive_outcomes")), rnd),
     ]
     survey_tables = [
+        _cells("served_in_preferred_language", F.initcap(squish("preferred_language_response")), F.col("form")),
         _cells("satisfaction_top_box",
                F.when(F.col("q1_score").isin(4.0, 5.0), F.lit("Top box"))
                .when(F.col("q1_score").isNotNull(), F.lit("Other answer")), F.col("form")),
@@ -120,7 +136,8 @@ def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFra
     pairs = phq9_pairs.filter(F.col("follow_up_date").between(lo, hi))
     pair_tables = [_cells("phq9_outcomes", label, F.col("follow_up_quarter"))]
     return stacked_tables([(ep, episode_tables), (sv, survey_tables), (pairs, pair_tables)],
-                          {"clients_by_type", "clients_by_gender", "clients_by_race"}, threshold)
+                          {"clients_served", "clients_ended", "clients_by_type", "clients_by_gender", "clients_by_race",
+                           "clients_by_ethnicity", *CLIENT_FIELDS}, threshold)
 
 
 def _inputs(spark, data_dir):

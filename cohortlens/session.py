@@ -1,16 +1,16 @@
 """Session helpers: building a session, and where jobs write their tables.
 
-Jobs write their outputs under one root folder.  The root comes from the
-session setting ``cohortlens.output.dir``; where that is unset it falls
-back to the session's warehouse folder (``spark.sql.warehouse.dir``),
-which on a cluster names shared storage.  Lineage is cut with
-``DataFrame.checkpoint()`` into ``spark.checkpoint.dir``, which is read
-from the session and only set here when it is missing (as in tests).
+Jobs write their outputs under one root folder, named by the session setting
+``cohortlens.output.dir`` or else a folder in ``spark.checkpoint.dir``, which
+all executors share.  Lineage is cut with ``DataFrame.checkpoint()`` into
+``spark.checkpoint.dir``.  Only a session within one process may leave both
+unset, as in tests: it gets a new temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +44,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return spark
 
 
+def _temporary_folder(spark: SparkSession, setting: str) -> str:
+    """A new local folder, for sessions whose executors run in this process."""
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {setting} to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="cohortlens-")
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs (see module docstring)."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/cohortlens"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        root = f"{shared.rstrip('/')}/cohortlens" if shared else _temporary_folder(spark, OUTPUT_DIR_KEY)
+        spark.conf.set(OUTPUT_DIR_KEY, root)
     return root.rstrip("/")
 
 
@@ -58,19 +67,11 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder.  Only when the session names
-    none (local runs and tests) is one set, under the output root."""
+    """The session's checkpoint folder, set here only where the session names none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    fallback = output_root(spark) + "/_checkpoints"
-    sc.setCheckpointDir(fallback)
-    return fallback
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(spark, "spark.checkpoint.dir"))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def read_export(spark: SparkSession, path: str | list[str], tokens: Sequence[str
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """All CSV files under ``root``, however deep: ``file_path`` and ``content``.
 
-    Empty files are listed too.
+    Spark's readers pass over files without any bytes; those hold no forms.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))

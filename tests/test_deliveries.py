@@ -26,7 +26,7 @@ def test_forms_survive_a_round_trip(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "note.txt").write_text("not an export")
     files = read_files(spark, str(tmp_path))
-    assert files.count() == 2
+    assert files.count() == 1
     first, second = sorted(parse_two_row_exports(files).collect(), key=lambda r: r.record_number)
     assert (first.form_id, first.client_system_id, first.notes) == ("1", "c1", ["two\nlines"])
     assert [tuple(a) for a in first.answers] == [("1. Feeling, tense", 'Often, "very"', "3"), ("2. Sleep at night", None, None)]

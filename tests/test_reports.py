@@ -55,10 +55,11 @@ def test_period_report_discloses_no_small_count(spark, sf_medium):
     by_column = {}
     for r in rows:
         assert r.cell == "<11" or int(r.cell) >= 11
-        assert (r.cell == "<11") == (r.pct == "suppressed")
         by_column.setdefault((r.table, r.column_label), []).append(r)
     for cells in by_column.values():
         total = [c for c in cells if c.row_label == "Total"]
         assert len(total) == 1
         if any(c.cell == "<11" for c in cells if c.row_label != "Total"):
             assert total[0].cell == "<11"
+        # a visible percent would give a hidden total back
+        assert {c.pct == "suppressed" for c in cells} == {total[0].cell == "<11"}
