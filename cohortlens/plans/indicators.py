@@ -258,13 +258,12 @@ def mean_age_by_client_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_scorecard_frame(episodes: DataFrame, surveys: DataFrame) -> DataFrame:
-    rounds = episodes.select("funding_round").distinct()
-    served = clients_served_frame(episodes).select("funding_round", F.col("n_clients").alias("clients_served"))
-    done = episodes.filter(is_completed() & F.col("positive_outcomes").isNotNull())
-    improved = done.groupBy("funding_round").agg(
-        pct(F.count_if(F.col("positive_outcomes") == "Yes"), F.count(F.lit(1))).alias("pct_improved"))
-    disc = episodes.filter(F.col("reason_for_discharge").isNotNull()).groupBy("funding_round").agg(
-        pct(F.count_if(is_successful(F.col("reason_for_discharge"))), F.count(F.lit(1))).alias("pct_success"))
+    served = F.countDistinct(F.when(is_served(), F.col("client_system_id")))
+    done, outcome, reason = is_completed(), F.col("positive_outcomes"), F.col("reason_for_discharge")
+    rounds = episodes.groupBy("funding_round").agg(
+        F.nullif(served, F.lit(0)).alias("clients_served"),
+        pct(F.count_if(done & (outcome == "Yes")), F.count_if(done & outcome.isNotNull())).alias("pct_improved"),
+        pct(F.count_if(is_successful(reason)), F.count_if(reason.isNotNull())).alias("pct_success"))
     client_rounds = episodes.select("client_system_id", "funding_round").distinct()
     sv = surveys.select("client_system_id", "q1_score", is_satisfied().alias("_sat"))
     joined = sv.join(client_rounds, "client_system_id")
@@ -273,13 +272,8 @@ def kpi_scorecard_frame(episodes: DataFrame, surveys: DataFrame) -> DataFrame:
         .alias("pct_top_box"),
         pct(F.count_if("_sat"), F.count(F.lit(1))).alias("pct_composite"))
 
-    def attach(left, right):
-        r = right.withColumnRenamed("funding_round", "_fr")
-        return left.join(r, left["funding_round"].eqNullSafe(r["_fr"]), "left").drop("_fr")
-
-    out = rounds
-    for part in (served, improved, disc, sat):
-        out = attach(out, part)
+    sat = sat.withColumnRenamed("funding_round", "_fr")
+    out = rounds.join(sat, rounds["funding_round"].eqNullSafe(sat["_fr"]), "left")
     return out.select("funding_round", "clients_served", "pct_improved", "pct_success",
                       "pct_top_box", "pct_composite")
 

@@ -7,6 +7,8 @@ import os
 
 from cohortlens.plans import cleaning, instruments as I, scoring
 
+from .jobs import job
+
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -30,3 +32,8 @@ def test_survey_cleaning_prunes_unused_columns(spark, sf_medium):
     surveys = spark.read.parquet(os.path.join(sf_medium, "satisfaction_surveys.parquet"))
     plan = plan_text(cleaning.clean_satisfaction_frame(surveys))
     assert "cps_id" not in plan and "exported_at" not in plan
+
+
+def test_the_scorecard_scans_episodes_twice(spark, sf_small):
+    plan = job("kpi_scorecard")(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3  # episodes for the counts and for the surveys' clients, and the surveys
