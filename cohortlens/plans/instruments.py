@@ -71,8 +71,8 @@ def text_value(raw: Column, inst: Instrument) -> Column:
         lowered = F.lower(squish(raw))
         lookup = F.lit(None).cast("int")
         for text, v in inst.labels.items():
-            lookup = F.when(lowered == text, F.lit(v)).otherwise(lookup)
-            fast.append((raw == F.lit(_codebook_spelling(text)), F.lit(v)))
+            lookup = F.when(lowered == text.lower(), F.lit(v)).otherwise(lookup)
+            fast.append((raw == F.lit(text), F.lit(v)))
         value = F.coalesce(value, lookup) if inst.digit_range is not None else lookup
     if not fast:
         return value
@@ -82,14 +82,6 @@ def text_value(raw: Column, inst: Instrument) -> Column:
     return out.otherwise(value)
 
 
-def _codebook_spelling(label: str) -> str:
-    """The usual export spelling of a lower-case label: first letter upper
-    case (``not at all`` -> ``Not at all``); SDQ labels capitalise each word."""
-    if label in ("not true", "somewhat true", "certainly true"):
-        return label.title()
-    return label[:1].upper() + label[1:]
-
-
 VALUES = "_item_values"
 
 
@@ -166,7 +158,7 @@ def band_of(score: Column, bands: tuple[Band, ...]) -> Column:
 # specifications
 
 FREQUENCY_LABELS = {  # PHQ-9 / GAD-7 answer labels and their values
-    "not at all": 0, "several days": 1, "more than half the days": 2, "nearly every day": 3,
+    "Not at all": 0, "Several days": 1, "More than half the days": 2, "Nearly every day": 3,
 }
 
 PHQ9 = Instrument(
@@ -185,16 +177,19 @@ GAD7 = Instrument(
 
 PSS = Instrument(
     name="PSS", n_items=18,
-    labels={"strongly disagree": 1, "disagree": 2, "undecided": 3, "agree": 4, "strongly agree": 5},
+    labels={"Strongly disagree": 1, "Disagree": 2, "Undecided": 3, "Agree": 4, "Strongly agree": 5},
     reversed_items=(1, 2, 5, 6, 7, 8, 17, 18), reverse_total=6,
     scales=(Scale("score", tuple(range(1, 19)), missing_limit=2),),
 )
 
-# BASIS-24 item weights in millionths, items 1..24 in order.
-BASIS24_WEIGHTS_MICRO = (
-    69588, 106112, 70040, 25082, 27949, 29729, 26978, 24052, 56511, 94193, 48262, 58638,
-    38422, 16425, 22986, 24274, 30429, 64966, 58904, 52358, 17836, 13450, 10047, 12771,
+# Published BASIS-24 item weights, items 1 to 24 in order.
+BASIS24_WEIGHTS = (
+    0.069588, 0.106112, 0.070040, 0.025082, 0.027949, 0.029729, 0.026978, 0.024052,
+    0.056511, 0.094193, 0.048262, 0.058638, 0.038422, 0.016425, 0.022986, 0.024274,
+    0.030429, 0.064966, 0.058904, 0.052358, 0.017836, 0.013450, 0.010047, 0.012771,
 )
+# As whole millionths, so that equal answers give exactly equal scores.
+BASIS24_WEIGHTS_MICRO = tuple(round(weight * 1_000_000) for weight in BASIS24_WEIGHTS)
 
 BASIS24 = Instrument(
     name="BASIS-24", n_items=24, digit_range=(0, 4),
@@ -213,7 +208,7 @@ CPSS5_CLINICAL = 31
 
 SDQ = Instrument(
     name="SDQ", n_items=25, digit_range=(0, 2), whole_numbers=False,
-    labels={"not true": 0, "somewhat true": 1, "certainly true": 2},
+    labels={"Not True": 0, "Somewhat True": 1, "Certainly True": 2},
     reversed_items=(7, 11, 14, 21, 25), reverse_total=2,
     scales=(
         Scale("total", tuple(i for i in range(1, 26) if i not in (1, 4, 9, 17, 20)), missing_limit=3),
