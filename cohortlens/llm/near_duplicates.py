@@ -27,9 +27,9 @@ from cohortlens.llm.textarrays import Words, hash_windows, mix, small_slices, wo
 from cohortlens.session import cut_lineage
 
 SHINGLE_WORDS = 5
-#: Two documents are linked from this similarity (intersection over union) in percent on.
+#: Unless told otherwise, two documents are linked from this similarity (intersection over union) in percent on.
 MIN_SIMILARITY = 85
-#: 26 bands of 5 slots miss a pair at 85 percent with a chance of about 2 in 10 million.
+#: 26 bands of 5 slots miss a pair at 85 percent with a chance of about 2 in 10 million, at 80 percent of 3 in 100,000.
 BANDS, BAND_SLOTS = 26, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Shingles in one block of a group of candidates; a task holds two blocks.
@@ -117,8 +117,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def linked_forest(sets: list[np.ndarray], block: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
-    """Links between similar sets, enough to join each connected group.
+def linked_forest(sets: list[np.ndarray], block: np.ndarray, crossing: bool, similarity: int) -> list[tuple[int, int]]:
+    """Links between sets at least ``similarity`` percent alike, enough to join each connected group.
 
     Compares each set once with every set of a size that allows the wanted
     similarity, counting common elements over one flat array.  ``crossing``
@@ -139,8 +139,8 @@ def linked_forest(sets: list[np.ndarray], block: np.ndarray, crossing: bool) ->
         return x
 
     links = []
-    # A larger set can hold at most 100 / MIN_SIMILARITY times the elements.
-    stops = np.searchsorted(sizes, sizes * 100 // MIN_SIMILARITY, side="right")
+    # A larger set can hold at most 100 / similarity times the elements.
+    stops = np.searchsorted(sizes, sizes * 100 // similarity, side="right")
     for i, stop in enumerate(stops):
         if stop <= i + 1:
             continue
@@ -148,7 +148,7 @@ def linked_forest(sets: list[np.ndarray], block: np.ndarray, crossing: bool) ->
         marked[own] = 1
         common = np.add.reduceat(marked[flat[starts[i + 1] : starts[stop]]], starts[i + 1 : stop] - starts[i + 1])
         marked[own] = 0
-        near = 100 * common >= MIN_SIMILARITY * (sizes[i] + sizes[i + 1 : stop] - common)
+        near = 100 * common >= similarity * (sizes[i] + sizes[i + 1 : stop] - common)
         if crossing:
             near &= block[order[i + 1 : stop]] != block[order[i]]
         for j in np.flatnonzero(near) + i + 1:
@@ -159,7 +159,7 @@ def linked_forest(sets: list[np.ndarray], block: np.ndarray, crossing: bool) ->
     return links
 
 
-def _confirm(table: pa.Table) -> pa.Table:
+def _confirm(table: pa.Table, similarity: int) -> pa.Table:
     ids, block, sets = [], [], []
     for batch in small_slices(table.to_batches()):
         ids.append(batch.column("node").to_numpy())
@@ -167,12 +167,15 @@ def _confirm(table: pa.Table) -> pa.Table:
         sets += shingle_sets(words_of(batch.column("text")))
     ids, block = np.concatenate(ids), np.concatenate(block)
     crossing = table.column("left")[0].as_py() != table.column("right")[0].as_py()
-    links = np.array(linked_forest(sets, block, crossing), dtype=np.int64).reshape(-1, 2)
+    links = np.array(linked_forest(sets, block, crossing, similarity), dtype=np.int64).reshape(-1, 2)
     return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets are at least 85 percent alike.
+def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFrame:
+    """Group documents whose shingle sets are at least ``similarity`` percent alike.
+
+    The lower ``similarity``, the more pairs the signatures miss (see ``BANDS``);
+    below 80 percent that is more than a rare case.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Returns one row for each input row:
@@ -210,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("node", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt, "node")
-    links = texts.groupBy("component", "left", "right").applyInArrow(_confirm, "a long, b long")
+    links = texts.groupBy("component", "left", "right").applyInArrow(lambda table: _confirm(table, similarity), "a long, b long")
     components = connected_components(links)
 
     found = (
@@ -225,13 +228,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group; its row and all columns stay as they are.
+def drop_near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFrame:
+    """Keep one document of each group that ``near_duplicates`` finds; its row and all columns stay as they are.
 
     Of rows that repeat a ``doc_id`` one stays, and so does one of several rows
     without ``doc_id`` that have equal texts.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id").distinct()
     marked = docs.join(dropped, "doc_id", "left_anti")
     without_id = F.when(F.col("doc_id").isNull(), F.coalesce("text", F.lit("")))
     # One column holds the row, so that no name of it can clash.

@@ -18,6 +18,9 @@ from cohortlens.llm import decontaminate, language, near_duplicates, packing, se
 from cohortlens.llm.jobs import TOKENIZER
 from cohortlens.session import data_path, ensure_checkpoint_dir
 
+#: Of documents whose word shingles are this many percent alike, one is enough to train on.
+NEAR_DUPLICATE_SIMILARITY = 80
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with a changed text."""
@@ -31,7 +34,7 @@ def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_DUPLICATE_SIMILARITY)
 
 
 def decontaminate_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
