@@ -119,11 +119,26 @@ def log_ratio(text: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.split(text, ""), start, step, lambda done: done["sum"])
 
 
+def _outside(span: Column, taken: Column, least: int) -> Column:
+    """What spans in ``taken``, sorted, leave of a span: all parts of ``least`` characters or more."""
+
+    def step(done: Column, other: Column) -> Column:
+        part = F.struct(done["at"].alias("start"), span["kind"].alias("kind"), other["start"].alias("end"))
+        parts = F.when(other["start"] - done["at"] >= least, F.concat(done["parts"], F.array(part))).otherwise(done["parts"])
+        return F.struct(F.greatest(done["at"], other["end"]).alias("at"), parts.alias("parts"))
+
+    touching = F.filter(taken, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    last = F.struct(span["end"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+    return F.aggregate(F.concat(touching, F.array(last)), start, step, lambda done: done["parts"])
+
+
 def secret_spans(text: Column, ratios: list[float]) -> Column:
     """All secrets in a text as an array of ``start``, ``kind`` (place in ``KINDS``) and ``end``.
 
     Places count characters from 0, ends excluded.  Random strings are added
-    where no fixed format matches; they hold both letters and digits.
+    where no fixed format matches, also right beside one; they hold both letters
+    and digits.
     """
 
     def is_secret(span: Column) -> Column:
@@ -131,12 +146,10 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
         return found.rlike("[0-9]") & found.rlike("[A-Za-z]") & (log_ratio(found, ratios) >= MIN_LOG_RATIO)
 
     def with_random(base: Column) -> Column:
-        def is_new(span: Column) -> Column:
-            return ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-
-        return F.array_sort(F.concat(base, F.filter(_spans(text, *RANDOM), lambda span: is_new(span) & is_secret(span))))
+        parts = F.flatten(F.transform(_spans(text, *RANDOM), lambda span: _outside(span, base, RANDOM[-1])))
+        return F.array_sort(F.concat(base, F.filter(parts, is_secret)))
 
-    return _once(F.concat(*(_spans(text, *entry) for entry in FORMATS)), with_random)
+    return _once(F.array_sort(F.concat(*(_spans(text, *entry) for entry in FORMATS))), with_random)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
