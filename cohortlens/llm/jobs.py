@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, lm_scoring, near_duplicates, packing, quality, secrets, sharding, toxicity, vector_search
+from cohortlens.llm import decontaminate, language, lm_scoring, near_duplicates, packing, quality, secrets, sharding, tokenization, toxicity, vector_search
 from cohortlens.session import data_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -117,3 +117,16 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"),
     )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its token ids and of the text decoded from them.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    coded = tokenization.decode_ids(tokenization.encode_texts(_table(spark, data_dir, "documents"), file), file)
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
