@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, language, lm_scoring, near_duplicates, packing, quality, secrets, sharding, tokenization, toxicity, vector_search
+from cohortlens.llm import decontaminate, language, lm_scoring, near_duplicates, packing, phrases, quality, secrets, sharding, tokenization, toxicity, vector_search
 from cohortlens.session import data_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -130,3 +130,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
