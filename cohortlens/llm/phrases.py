@@ -273,4 +273,4 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, contained_p
     first = kept.withColumn("share", share).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= best)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
     return ranked.join(totals, "lang").select(
-        "lang", "rank", F.col("words").alias("phrase"), "a", "cut.l", "cut.r", F.col("all_words").alias("n"), "cut.score")
+        "lang", F.col("rank").cast("long"), F.col("words").alias("phrase"), "a", "cut.l", "cut.r", F.col("all_words").alias("n"), "cut.score")
