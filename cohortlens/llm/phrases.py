@@ -29,9 +29,9 @@ _ENDS = separators((0x0A, 0x0D), *((ord(mark), ord(mark)) for mark in ".,;:!?"))
 _BREAKS = _ENDS | separators((0x20, 0x20), (0x09, 0x09))
 
 #: Bytes of text that a task counts before it passes its automata on, and bytes of text for each prefix range.
-COUNTED_BYTES, RANGE_BYTES = 16 << 20, 32 << 20
+COUNTED_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 #: Sequences that wait for being united with others of their range.
-WAITING = 4_000_000
+WAITING = 1_000_000
 #: The counts of words with a larger share of all words go to every task; fewer than 10,000 words have one.
 COMMON_SHARE = 1e-4
 
