@@ -14,26 +14,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.llm.textarrays import mix
+from cohortlens.llm.textarrays import from_planes, mix, to_planes
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(32)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _planes(values: np.ndarray) -> tuple[int, int, bytes]:
-    """Whole numbers as bytes by place: high places are mostly 0 and compress well."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return len(values), width, values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
-
-
-def _unplanes(packed: tuple[int, int, bytes]) -> np.ndarray:
-    count, width, data = packed
-    values = np.zeros((count, 8), dtype=np.uint8)
-    values[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, count).T
-    return values.reshape(-1).view("<u8")
-
-
 def prefix_ranges(first: np.ndarray, second: np.ndarray | None, ranges: int) -> np.ndarray:
     """The range, below ``ranges``, of sequences that begin with these words.
 
@@ -63,15 +50,15 @@ class CountAutomaton:
         return sum(map(len, self.weights))
 
     def dumps(self) -> bytes:
-        arcs = [(_planes(np.diff(arcs >> _HIGH, prepend=np.uint64(0))), _planes(arcs & _LOW)) for arcs in self.arcs]
-        return pickle.dumps((self.words, self.texts, [_planes(w.astype(np.uint64)) for w in self.weights], arcs), protocol=5)
+        arcs = [(to_planes(np.diff(arcs >> _HIGH, prepend=np.uint64(0))), to_planes(arcs & _LOW)) for arcs in self.arcs]
+        return pickle.dumps((self.words, self.texts, [to_planes(w.astype(np.uint64)) for w in self.weights], arcs), protocol=5)
 
     @staticmethod
     def loads(data: bytes) -> CountAutomaton:
         words, texts, weights, arcs = pickle.loads(data)
         return CountAutomaton(
-            words, texts, [_unplanes(w).astype(np.int64) for w in weights],
-            [np.cumsum(_unplanes(steps), dtype=np.uint64) << _HIGH | _unplanes(letters) for steps, letters in arcs],
+            words, texts, [from_planes(w).astype(np.int64) for w in weights],
+            [np.cumsum(from_planes(steps), dtype=np.uint64) << _HIGH | from_planes(letters) for steps, letters in arcs],
         )
 
     def split(self, ranges: int) -> Iterator[tuple[int, CountAutomaton]]:

@@ -155,3 +155,17 @@ def hash_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         whole[cut[(cut >= 0) & (cut < count)]] = False
     at = np.flatnonzero(whole)
     return mix(total[at] + np.uint64(size)), at
+
+
+def to_planes(values: np.ndarray) -> tuple[int, int, bytes]:
+    """Whole numbers as bytes by place: high places are mostly 0 and compress well."""
+    values = values.astype("<u8")
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return len(values), width, values.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def from_planes(packed: tuple[int, int, bytes]) -> np.ndarray:
+    count, width, data = packed
+    values = np.zeros((count, 8), dtype=np.uint8)
+    values[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, count).T
+    return values.reshape(-1).view("<u8")

@@ -11,9 +11,11 @@ leave it, so is the whole text.
 from __future__ import annotations
 
 import os
+import pickle
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.textarrays import WHITE_SPACE, separators, small_slices, text_bytes, words_of
+from cohortlens.llm.textarrays import WHITE_SPACE, from_planes, separators, small_slices, text_bytes, to_planes, words_of
 
 #: Longer texts (in characters) are encoded in parts.
 PART_CHARS = 1 << 14
@@ -241,17 +243,32 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _pack(tokens: np.ndarray) -> bytes:
+    """Tokens in few bytes: ids, steps from start to start, and lengths."""
+    steps = np.diff(tokens["start"], prepend=0)
+    return pickle.dumps([to_planes(values) for values in (tokens["id"], steps, tokens["end"] - tokens["start"])], protocol=5)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    ids, steps, lengths = map(from_planes, pickle.loads(packed))
+    tokens = np.zeros(len(ids), dtype=TOKEN)
+    tokens["id"], tokens["start"] = ids, np.cumsum(steps)
+    tokens["end"] = tokens["start"] + lengths.astype(np.int32)
+    return tokens
+
+
 def _encode_parts(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(tokenizer.value)
     for batch in small_slices(batches):
-        tokens = _binary(*encoder.encode(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([*batch.columns, tokens], names=[*batch.schema.names, "tokens"])
+        tokens, edges = encoder.encode(batch.column("text"))
+        packed = pa.array([_pack(tokens[start:stop]) for start, stop in pairwise(edges)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns, packed], names=[*batch.schema.names, "tokens"])
 
 
 def _join(tokenizer: Broadcast, table: pa.Table) -> pa.Table:
     table = table.sort_by("part")
     texts = [text.encode() for text in table.column("text").to_pylist()]
-    parts = [np.frombuffer(tokens, dtype=TOKEN).copy() for tokens in table.column("tokens").to_pylist()]
+    parts = [_unpack(tokens) for tokens in table.column("tokens").to_pylist()]
     ids = join_parts(_encoder(tokenizer.value), texts, parts)["id"].astype("<u4").tobytes()
     copies = table.column("copies")[0].as_py()
     return pa.table({"doc_id": pa.array([table.column("doc_id")[0].as_py()] * copies, table.schema.field("doc_id").type), "ids": pa.array([ids] * copies, pa.binary())})
