@@ -28,7 +28,7 @@ def parse_mixed_date(c) -> Column:
     mdy_iso = F.concat_ws("-", year4, F.regexp_extract(s, mdy, 1), F.regexp_extract(s, mdy, 2))
     serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), s.try_cast("int"))
     return (
-        F.when(s.rlike(r"^\d{1,7}$"), serial)
+        F.when(s.rlike(r"^\d+$"), serial)
         .when(s.rlike(mdy), F.try_to_date(mdy_iso, "y-M-d"))
         .when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
     )

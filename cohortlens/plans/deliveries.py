@@ -6,12 +6,15 @@ files on disk is read into the same shape by ``sources.exports.read_files``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import write_table
+from cohortlens.session import data_path, output_path, write_table
 from cohortlens.sources import read_table
 from cohortlens.sources.exports import parse_two_row_exports
+from cohortlens.streaming.deliveries import take_in_deliveries, whole_form_id
 
 
 def export_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +37,16 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("count", F.lit(0)).alias("n_forms"))
 
 
-def current_forms_frame(records: DataFrame) -> DataFrame:
-    """The latest delivered version of each form that has a whole-number ID."""
-    order = F.struct("delivered_at", "file_id", "record_number")
-    version = F.struct(
-        "file_id", F.regexp_extract("file_path", "^[^/]*/[^/]*/([^/]*)/", 1).alias("instrument"), "client_system_id",
-        "collection", "date_completed", F.transform("answers", lambda a: a["response"]).alias("answers"))
-    grouped = records.filter(F.col("form_id").rlike("^[0-9]+$")).groupBy(F.col("form_id").cast("bigint").alias("form_id")).agg(
-        F.max_by(version, order).alias("v"), F.count(F.lit(1)).alias("n_deliveries"), F.min("delivered_at").alias("first_delivered_at"))
-    return grouped.select("form_id", "v.*", "n_deliveries", "first_delivered_at")
-
-
-def current_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every delivered form, however often it came.
+def current_forms(spark: SparkSession, data_dir: str, intake: str | None = None) -> DataFrame:
+    """Current version of every delivered form, however often and in whatever order it came.
 
-    Writes the current forms, and the records without a form ID for review.
+    Files are taken in as a stream.  With an ``intake`` folder that is kept between
+    runs, only files that arrived since the last run are read.  Writes the current
+    forms, and the records without a usable form ID for review.
     """
-    records = parse_two_row_exports(export_csv_files(spark, data_dir))
-    unnamed = records.filter(~F.coalesce(F.col("form_id").rlike("^[0-9]+$"), F.lit(False)))
+    intake = intake or output_path(spark, f"deliveries-{uuid.uuid4().hex}")
+    # A stream reads a folder or a pattern; as a pattern, the table may also be a single file.
+    forms, records = take_in_deliveries(spark, data_path(data_dir, "{export_files}"), intake)
+    unnamed = records.where(whole_form_id().isNull())
     write_table(unnamed.select("file_id", "record_number", "client_system_id", "form_id"), "forms_without_id")
-    return write_table(current_forms_frame(records), "current_forms")
+    return write_table(forms.select("form_id", "version.*", "n_deliveries", "first_delivered_at"), "current_forms")

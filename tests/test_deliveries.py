@@ -6,8 +6,11 @@ import csv
 import datetime as dt
 import io
 
-from cohortlens.plans.deliveries import current_forms_frame, file_manifest
+import pytest
+
+from cohortlens.plans.deliveries import current_forms, file_manifest, read_two_row_header_export
 from cohortlens.sources.exports import parse_two_row_exports, read_files
+from cohortlens.streaming.deliveries import form_versions, take_in_deliveries
 
 
 def export(rows: list[list[str]]) -> str:
@@ -33,14 +36,58 @@ def test_forms_survive_a_round_trip(spark, tmp_path):
     assert (second.form_id, second.collection, [a.response for a in second.answers]) == (None, None, [None, None])
 
 
-def test_the_latest_delivery_of_a_form_counts(spark):
-    day = [dt.datetime(2025, 1, d) for d in (1, 2)]
-    old, new = (["7", "c", "p", "Initial", "d", answer, "1", "x", "1", ""] for answer in ("old", "-"))
-    rows = [(2, "drop/q/PSS/late/b.csv", day[1], export([old, new])), (1, "drop/q/PSS/a.csv", day[0], export([old, ["", "c"]]))]
-    files = spark.createDataFrame(rows, "file_id long, file_path string, delivered_at timestamp, content string")
-    (form,) = current_forms_frame(parse_two_row_exports(files)).collect()
-    assert (form.form_id, form.file_id, form.instrument, form.n_deliveries) == (7, 2, "PSS", 3)
-    assert form.answers == [None, "x"] and form.first_delivered_at == day[0]
+FILES = "file_id long, file_path string, delivered_at timestamp, content string"
+
+
+def form(number: str, answer: str) -> list[str]:
+    return [number, "c", "p", "Initial", "2025-01-01", answer, "1", "x", "1", ""]
+
+
+def deliveries() -> list[tuple]:
+    """Made-up files: a form that comes three times, IDs that are none, a note and an empty file."""
+    day = [dt.datetime(2025, 1, d) for d in range(1, 5)]
+    return [
+        (1, "drop/q/PSS/a.csv", day[0], export([form("7", "first"), ["", "c"], form("9" * 20, "too large")])),
+        (2, "drop/q/PSS/late/b.CSV", day[1], export([form("7", "second"), form("7", "-"), form("8", "only")])),
+        (3, "drop/q/PSS/note.txt", day[2], "not an export"),
+        (4, "drop/q/PSS/empty.csv", day[2], ""),
+        (5, "drop/q/GAD-7/old.csv", day[0], export([form("7", "older file"), form("x1", "no number")])),
+    ]
+
+
+def state(forms) -> set:
+    return {(f.form_id, f.version.file_id, f.version.instrument, tuple(f.version.answers), f.n_deliveries, f.first_delivered_at.day) for f in forms.collect()}
+
+
+@pytest.mark.parametrize("order", [[[0, 1, 2, 3, 4]], [[4], [1, 3], [2], [0]], [[1], [0, 1], [4, 2, 0], [], [3, 4]]])
+def test_files_may_come_in_any_order_and_twice(spark, tmp_path, order):
+    """One run over all files, and several runs, some with files that were taken in before."""
+    files = deliveries()
+    for number, places in enumerate(order):
+        arrived = spark.createDataFrame([files[i] for i in places], FILES)
+        arrived.coalesce(1).write.parquet(str(tmp_path / "in" / f"delivery={number}"))
+        forms, records = take_in_deliveries(spark, f"{tmp_path}/in/*", str(tmp_path / "intake"))
+    assert state(forms) == {(7, 2, "PSS", (None, "x"), 4, 1), (8, 2, "PSS", ("only", "x"), 1, 2)}
+    assert records.count() == 8
+
+
+def test_an_interrupted_run_is_finished_by_the_next(spark, tmp_path):
+    files = deliveries()
+    spark.createDataFrame(files[:1], FILES).write.parquet(str(tmp_path / "in" / "delivery=1"))
+    take_in_deliveries(spark, f"{tmp_path}/in/*", str(tmp_path / "intake"))
+    # The stream took in the file, but the table of forms was not written to its end.
+    (tmp_path / "intake" / "forms" / "1" / "_SUCCESS").unlink()
+    spark.createDataFrame(files[1:], FILES).write.parquet(str(tmp_path / "in" / "delivery=2"))
+    forms, _ = take_in_deliveries(spark, f"{tmp_path}/in/*", str(tmp_path / "intake"))
+    assert {(f.form_id, f.n_deliveries) for f in forms.collect()} == {(7, 4), (8, 1)}
+
+
+def test_current_forms_of_all_deliveries(spark, sf_small):
+    """The stream's result equals one pass over the whole table."""
+    forms = current_forms(spark, sf_small)
+    whole = form_versions(read_two_row_header_export(spark, sf_small))
+    assert sorted(map(str, forms.collect())) == sorted(map(str, whole.select("form_id", "version.*", "n_deliveries", "first_delivered_at").collect()))
+    assert forms.count() > 0
 
 
 def test_manifest_lists_empty_files(spark, sf_medium):
