@@ -222,22 +222,26 @@ PROFILE_FIELDS = ("client_type", "gender_identity", "preferred_language", "housi
 def demographic_profile_frame(base: DataFrame, demographics: DataFrame,
                               fields=PROFILE_FIELDS) -> DataFrame:
     clients = base.filter(F.col("intervention_start").isNotNull()).select("client_system_id").distinct()
-    demo = demographics.select("client_system_id", *[F.col(f).cast("string").alias(f) for f in fields])
+    demo = demographics.select("client_system_id", *[F.col(f).cast("string").alias(f) for f in fields],
+                               F.col("age_at_start_of_treatment_in_years").try_cast("double").alias("_age"))
     per_client = clients.join(demo, "client_system_id", "left")
+    no_age = F.lit(None).cast("double")
     long = per_client.select("client_system_id", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])))
-    counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("value"),
+                 (F.col("_age") if f == "client_type" else no_age).alias("age")) for f in fields])))
+    counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"), F.avg("age").alias("mean_age"))
     w = Window.partitionBy("field")
     j = counts.select("*", F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).over(w).alias("_valid"),
                       F.sum("n").over(w).alias("_all"))
     return j.select(
         "field", F.coalesce(F.col("value"), F.lit("(missing)")).alias("value"), "n",
         F.when(F.col("value").isNotNull(), pct(F.col("n"), F.col("_valid")))
-        .otherwise(pct(F.col("n"), F.col("_all"))).alias("pct"))
+        .otherwise(pct(F.col("n"), F.col("_all"))).alias("pct"), "mean_age")
 
 
 def demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribution of each demographic field among distinct served clients."""
+    """Distribution of each demographic field among distinct served clients,
+    with the mean age of each client type."""
     demo = clean_demographics_frame(read_table(spark, data_dir, "client_profiles"))
     episodes = clean_episodes_frame(read_table(spark, data_dir, "episodes"))
     return demographic_profile_frame(episodes, demo)

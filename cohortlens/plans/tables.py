@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import is_non_answer, parse_mixed_date, quarter_order_from_label, squish
-from cohortlens.operators.frames import label_by_share
+from cohortlens.operators.frames import label_by_share, to_long, to_wide
+from cohortlens.operators.quantiles import exact_quantiles
 from cohortlens.operators.tabulate import (
     crosstab_with_margins,
     frequency_with_total,
@@ -26,6 +27,7 @@ from cohortlens.plans.cleaning import (
     unique_client_rows,
 )
 from cohortlens.plans.indicators import pct
+from cohortlens.session import cut_lineage
 from cohortlens.sources import read_table
 
 
@@ -175,13 +177,16 @@ def pre_post_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial and follow-up statistics over complete pairs per instrument."""
     p = instrument_pairs(_forms(spark, data_dir), with_yoq=True).filter(
         F.col("initial_score").isNotNull() & F.col("follow_up_score").isNotNull())
+    p = cut_lineage(p)
     i, f = F.col("initial_score"), F.col("follow_up_score")
-    g = p.groupBy("instrument").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(i).alias("initial_mean"),
-        F.percentile(i, 0.5).alias("initial_median"), F.stddev_samp(i).alias("initial_sd"),
-        F.avg(f).alias("follow_up_mean"), F.percentile(f, 0.5).alias("follow_up_median"),
-        F.stddev_samp(f).alias("follow_up_sd"))
-    return g.withColumn("mean_diff", F.col("follow_up_mean") - F.col("initial_mean"))
+    means = p.groupBy("instrument").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(i).alias("initial_mean"), F.stddev_samp(i).alias("initial_sd"),
+        F.avg(f).alias("follow_up_mean"), F.stddev_samp(f).alias("follow_up_sd"))
+    medians = exact_quantiles(to_long(p, ["instrument"], ["initial_score", "follow_up_score"]), ["instrument", "name"], "value", {"median": 0.5})
+    medians = to_wide(medians, ["instrument"], "name", "median", ["initial_score", "follow_up_score"])
+    return means.join(medians, "instrument").select(
+        "instrument", "n", "initial_mean", i.alias("initial_median"), "initial_sd", "follow_up_mean", f.alias("follow_up_median"), "follow_up_sd",
+        (F.col("follow_up_mean") - F.col("initial_mean")).alias("mean_diff"))
 
 
 def score_histogram_frame(pairs: DataFrame, width: float = 5.0) -> DataFrame:
