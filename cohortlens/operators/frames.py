@@ -210,3 +210,11 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order_by`` (a per-partition top-k before
     one small exchange)."""
     return df.orderBy(*order_by).limit(k)
+
+
+def classify_groups(df: DataFrame, by: Sequence[str], condition: Column, min_rows: int = 1) -> DataFrame:
+    """Per group of ``min_rows`` or more: ``share_class`` ``all``, ``some`` or ``none``, by
+    how many of its rows meet the condition (null does not)."""
+    met, n = F.count_if(condition), F.count(F.lit(1))
+    share = F.when(met == 0, "none").when(met == n, "all").otherwise("some")
+    return df.groupBy(*by).agg(n.alias("n"), share.alias("share_class")).where(F.col("n") >= min_rows)

@@ -144,6 +144,32 @@ def stacked_pairs_frame(forms: DataFrame, instruments, per_version=("YOQ",)) ->
         F.datediff("follow_up_date", "initial_date").alias("days_since_initial"))
 
 
+#: The instruments with one main score, and the scale that gives it.
+MAIN_SCALES = {
+    "PHQ-9": (I.PHQ9, "score"), "GAD-7": (I.GAD7, "score"), "PSS": (I.PSS, "score"), "BASIS-24": (I.BASIS24, "score"),
+    "CPSS-5": (I.CPSS5, "score"), "SDQ": (I.SDQ, "total"), "YOQ": (I.YOQ, "score"),
+}
+
+
+def main_scores(forms: DataFrame) -> DataFrame:
+    """Dated forms of the period with their instrument's main ``score``, from one scan.
+
+    CATS is scored where the forms have a ``form_version``; other instruments and
+    unusable forms get a null score.
+    """
+    dated = forms.withColumn("date", parse_mixed_date("date_completed"))
+    dated = dated.filter(F.col("date").between(F.lit(PERIOD_START), F.lit(PERIOD_END)))
+    name = F.col("instrument")
+    values, score = F.lit(None).cast("array<int>"), F.lit(None).cast("double")
+    for label, (inst, scale) in MAIN_SCALES.items():
+        values = F.when(name == label, I.item_values_expr(inst)).otherwise(values)
+        score = F.when(name == label, I.score(inst)[scale].cast("double")).otherwise(score)
+    if "form_version" in forms.columns:
+        values = F.when(name == "CATS", I.item_values_expr(I.CATS)).otherwise(values)
+        score = F.when(name == "CATS", cats_score()[0]).otherwise(score)
+    return dated.withColumn(I.VALUES, values).withColumn("score", score).drop(I.VALUES)
+
+
 def _score_and_pair(spark, data_dir, name, inst, banded, quarters, summary=False):
     scored = score_forms(_forms(spark, data_dir, inst.name), inst)
     scored = write_table(scored, f"{name}_scored_forms")
@@ -308,8 +334,8 @@ def score_and_pair_yoq(spark: SparkSession, data_dir: str) -> DataFrame:
 # CATS
 
 
-def cats_scored_frame(forms: DataFrame) -> DataFrame:
-    forms = I.with_item_values(forms, I.CATS)
+def cats_score() -> tuple[Column, Column]:
+    """Score and clinical flag by form version, over the item values."""
     v = F.col("form_version")
     score = F.lit(None).cast("double")
     clinical = F.lit(None).cast("boolean")
@@ -317,6 +343,12 @@ def cats_scored_frame(forms: DataFrame) -> DataFrame:
         s = I.fold_sum(range(1, n_items + 1)).cast("double")
         score = F.when(v == version, s).otherwise(score)
         clinical = F.when(v == version, s >= cut).otherwise(clinical)
+    return score, clinical
+
+
+def cats_scored_frame(forms: DataFrame) -> DataFrame:
+    forms = I.with_item_values(forms, I.CATS)
+    score, clinical = cats_score()
     return forms.select(*_BASE, score.alias("score"), clinical.alias("clinical"))
 
 
