@@ -123,3 +123,12 @@ def whole_number(c, lo: int | None = None, hi: int | None = None) -> Column:
 def norm_key(c) -> Column:
     """Lower-cased, squished text for matching names."""
     return F.lower(squish(c))
+
+
+def replace_in_order(c, rules) -> Column:
+    """Apply ``(pattern, replacement)`` rules one after the other, each to the
+    result of the one before, in any case.  Patterns are regular expressions."""
+    out = _c(c)
+    for pattern, replacement in rules:
+        out = F.regexp_replace(out, f"(?i){pattern}", replacement)
+    return out

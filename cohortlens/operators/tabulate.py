@@ -84,6 +84,20 @@ def suppress_column(counts: DataFrame, col: str, n: str = "n", row: str = "row",
         F.when(hidden_share, F.lit("suppressed")).otherwise(percent_text(F.col(n), total)).alias("pct"))
 
 
+def show_linked(statistics: DataFrame, counts: DataFrame, keys: Sequence[str], n: str = "n",
+                threshold: int = SUPPRESSION_THRESHOLD) -> DataFrame:
+    """Statistics of another measure, hidden with the cell that they belong to.
+
+    ``statistics`` has the ``keys`` of a cell, ``value`` and the number ``n`` that it is
+    drawn from; ``counts`` has the same keys and the published ``cell``.  A value is
+    shown if its cell is, and if it is drawn from enough members itself; a mean with a
+    hidden count beside it could otherwise give the count away.  Returns keys and ``cell``.
+    """
+    shown = F.coalesce(~F.col("cell").startswith("<"), F.lit(False)) & (F.col(n) >= threshold)
+    return statistics.join(counts.select(*keys, "cell"), list(keys), "left").select(
+        *keys, F.when(shown, F.col("value")).otherwise("suppressed").alias("cell"))
+
+
 def frequency_with_total(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field and value (null a level): n, percent of all rows, valid
     percent of non-null rows (null for the null level), plus a Total row."""

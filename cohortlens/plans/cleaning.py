@@ -179,8 +179,10 @@ def parse_measure(label: Column) -> tuple[Column, Column]:
     return time, instrument
 
 
-def clean_episodes_frame(episodes: DataFrame) -> DataFrame:
-    """Typed episodes without test accounts (one row per export row)."""
+def clean_episodes_frame(episodes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Typed episodes without test accounts (one row per export row).
+
+    ``also`` names raw columns to keep as they are."""
     real = episodes.filter(~is_test_account("client_system_id", "provider_id"))
     pre_time, pre_instr = parse_measure(F.col("pre_measure_s"))
     post_time, post_instr = parse_measure(F.col("post_measure_s"))
@@ -197,7 +199,7 @@ def clean_episodes_frame(episodes: DataFrame) -> DataFrame:
         F.when(pre_instr.isNotNull() & post_instr.isNotNull(), pre_instr == post_instr)
         .alias("same_instrument"),
         "pre_score", "post_score", "positive_outcomes", "reason_for_discharge",
-        "intervention_start_quarter",
+        "intervention_start_quarter", *also,
         # raw text kept so parse failures can be counted
         F.col("intervention_start").alias("_raw_intervention_start"),
         F.col("intervention_end").alias("_raw_intervention_end"),

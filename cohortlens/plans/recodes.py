@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import squish
+from cohortlens.functions.text import replace_in_order
+from cohortlens.operators.frames import recode
 from cohortlens.operators.tabulate import percent_text
 from cohortlens.plans.cleaning import clean_grantee_master_frame, unique_client_rows
-from cohortlens.session import write_table
+from cohortlens.session import cut_lineage, write_table
 from cohortlens.sources import read_table
 
 # Ethnicity codes 1 to 26, in order; 88 stands for several answers.
@@ -22,6 +24,23 @@ ROUNDS = tuple(f"Round {n}" for n in range(1, 6))
 ALL_ROUNDS = "All Rounds"
 
 
+# Codebooks of client answers: each code with the spellings that stand for it.
+CODEBOOKS = {
+    "insurance_status": {
+        1: ("Private Insurance",), 2: ("Medi-Cal/Medi-Care", "Public Insurance"), 3: ("No insurance/Indigent", "Uninsured"),
+        4: ("Other", "Other Insurance"), 5: ("Veterans Benefits",),
+    },
+    "sexual_orientation": {
+        1: ("Asexual",), 2: ("Bisexual",), 3: ("Lesbian/Gay", "Gay or Lesbian"), 4: ("Other", "Another Orientation"), 5: ("Pansexual",),
+        6: ("Same Gender Loving",), 7: ("Straight", "Straight/Heterosexual"),
+    },
+    "gender_identity": {
+        1: ("Genderqueer",), 2: ("Man/boy", "Male"), 3: ("Non-binary", "Nonbinary"), 4: ("Transgender man/boy", "Transgender Male"),
+        5: ("Transgender woman/girl", "Transgender Female"), 6: ("Two-spirit",), 7: ("Woman/girl", "Female"),
+    },
+}
+
+
 def _answered(text: Column) -> Column:
     """Whether a squished text is an answer, told in any case."""
     lower = F.lower(text)
@@ -81,3 +100,51 @@ def grantee_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grantee characteristics by funding round and over all rounds."""
     return grantee_characteristics_frame(clean_grantee_master_frame(
         read_table(spark, data_dir, "grantees"), read_table(spark, data_dir, "county_regions")))
+
+
+def code_client_answers_frame(profiles: DataFrame) -> DataFrame:
+    """Each client's answers with their codes; an answer outside the codebook has no code."""
+    columns = ["client_system_id"]
+    for field, book in CODEBOOKS.items():
+        text = squish(field)
+        answer = F.when(_answered(text) & (F.lower(text) != "not applicable"), text)
+        codes = {spelling.lower(): code for code, spellings in book.items() for spelling in spellings}
+        columns += [answer.alias(field), recode(F.lower(answer), codes).alias(f"{field}_code")]
+    return unique_client_rows(profiles).withColumn("client_system_id", squish("client_system_id")).select(*columns)
+
+
+def code_client_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code insurance, sexual orientation and gender identity by the evaluation's codebooks.
+
+    Writes the coded table, and every answer that has no code with its number of clients.
+    """
+    coded = write_table(code_client_answers_frame(read_table(spark, data_dir, "client_profiles")), "coded_client_answers")
+    fields = F.array(*(F.struct(F.lit(f).alias("field"), F.lower(f).alias("answer"), F.col(f"{f}_code").alias("code")) for f in CODEBOOKS))
+    uncoded = coded.select(F.inline(fields)).where("answer is not null and code is null").groupBy("field", "answer").agg(F.count(F.lit(1)).alias("n"))
+    write_table(uncoded, "answers_without_code")
+    return coded
+
+
+# Corrections of measure labels, applied in this order after white space is squished.
+LABEL_CORRECTIONS = ((r"\bIntial\b", "Initial"), (r"Pediatric Symptom Checklist \(PSC\)", "PSC-35"))
+
+
+def measure_label_inventory_frame(episodes: DataFrame) -> DataFrame:
+    """Every measure label as exported, with its corrected instrument and time point."""
+    labels = episodes.select(F.inline(F.array(
+        F.struct(F.col("pre_measure_s").alias("label"), F.lit(1).alias("pre")), F.struct(F.col("post_measure_s").alias("label"), F.lit(0).alias("pre")))))
+    counts = labels.where("label is not null").groupBy("label").agg(F.sum("pre").alias("n_pre"), F.sum(1 - F.col("pre")).alias("n_post"))
+    text = replace_in_order(squish("label"), LABEL_CORRECTIONS)
+    parts = r"(?i)^(.*?)(initial|follow up (\d+))(.*)$"
+    timed = text.rlike(parts)
+    number = F.regexp_extract(text, parts, 3)
+    time = F.when(timed, F.when(number == "", "Initial").otherwise(F.concat(F.lit("Follow Up "), number)))
+    rest = F.when(timed, F.concat(F.regexp_extract(text, parts, 1), F.regexp_extract(text, parts, 4))).otherwise(text)
+    return counts.select("label", F.nullif(F.upper(squish(rest)), F.lit("")).alias("instrument"), time.alias("time_point"), "n_pre", "n_post")
+
+
+def measure_label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of every measure in the discharge export; writes unclear ones for review."""
+    labels = cut_lineage(measure_label_inventory_frame(read_table(spark, data_dir, "episodes")))
+    write_table(labels.where("instrument is null or time_point is null"), "unclear_measure_labels")
+    return labels

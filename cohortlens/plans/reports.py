@@ -4,7 +4,8 @@ Every published table of the report is computed from one date-window
 filtered base (episodes with demographics, surveys, PHQ-9 pairs), counted
 per column, given a Total row and suppressed per column with
 :func:`cohortlens.operators.tabulate.suppress_column`.  All tables are
-stacked and counted together, so each source is scanned once.  The result is one
+stacked and counted together.  Surveys carry no funding round; they count in every
+round in which their client has episodes.  The result is one
 long table ``(table, row_label, column_label, cell, pct)``; hidden counts
 never appear in it.  A cohort (for example the grants of one programme
 type) restricts every table to its providers.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import provider_digits, squish
-from cohortlens.operators.tabulate import SUPPRESSION_THRESHOLD, suppress_column
+from cohortlens.operators.tabulate import SUPPRESSION_THRESHOLD, show_linked, suppress_column
 from cohortlens.plans import scoring as S
 from cohortlens.plans.cleaning import (
     clean_grantee_master_frame,
@@ -122,22 +123,34 @@ def period_report_frame(base: DataFrame, surveys: DataFrame, phq9_pairs: DataFra
         _cells("discharge_reason", F.col("reason_for_discharge"), rnd),
         _cells("positive_outcomes", F.when(is_completed(), F.col("positive_outcomes")), rnd),
     ]
-    survey_tables = [
-        _cells("served_in_preferred_language", F.initcap(squish("preferred_language_response")), F.col("form")),
-        _cells("satisfaction_top_box",
-               F.when(F.col("q1_score").isin(4.0, 5.0), F.lit("Top box"))
-               .when(F.col("q1_score").isNotNull(), F.lit("Other answer")), F.col("form")),
-        _cells("satisfaction_composite",
-               F.when(is_satisfied(), F.lit("Satisfied")).otherwise(F.lit("Not satisfied")), F.col("form")),
-    ]
+    survey_rows = {
+        "served_in_preferred_language": F.initcap(squish("preferred_language_response")),
+        "satisfaction_top_box": F.when(F.col("q1_score").isin(4.0, 5.0), F.lit("Top box"))
+                                 .when(F.col("q1_score").isNotNull(), F.lit("Other answer")),
+        "satisfaction_composite": F.when(is_satisfied(), F.lit("Satisfied")).otherwise(F.lit("Not satisfied")),
+    }
+    survey_tables = [_cells(name, row, F.col("form")) for name, row in survey_rows.items()]
+    round_tables = [_cells(f"{name}_by_round", row, rnd) for name, row in survey_rows.items()]
+    rounds = base.where(rnd.isNotNull()).select("client_system_id", "funding_round").distinct()
     label = F.lit(None).cast("string")
     for v, lab in OUTCOME_LABELS:
         label = F.when(F.col("positive_outcome") == v, F.lit(lab)).otherwise(label)
     pairs = phq9_pairs.filter(F.col("follow_up_date").between(lo, hi))
     pair_tables = [_cells("phq9_outcomes", label, F.col("follow_up_quarter"))]
-    return stacked_tables([(ep, episode_tables), (sv, survey_tables), (pairs, pair_tables)],
-                          {"clients_served", "clients_ended", "clients_by_type", "clients_by_gender", "clients_by_race",
-                           "clients_by_ethnicity", *CLIENT_FIELDS}, threshold)
+    sources = [(ep, episode_tables), (sv, survey_tables), (sv.join(rounds, "client_system_id"), round_tables), (pairs, pair_tables)]
+    counts = cut_lineage(stacked_tables(sources, {
+        "clients_served", "clients_ended", "clients_by_type", "clients_by_gender", "clients_by_race",
+        "clients_by_ethnicity", *CLIENT_FIELDS}, threshold))
+    return counts.unionByName(mean_ages(ep, counts, threshold))
+
+
+def mean_ages(episodes: DataFrame, counts: DataFrame, threshold: int) -> DataFrame:
+    """Mean age of the clients in each cell of ``clients_by_type``, hidden with that cell."""
+    clients = episodes.groupBy(F.col("client_type").alias("row_label"), F.col("funding_round").alias("column_label"), "client_system_id").agg(
+        F.max(F.col("age_at_start_of_treatment_in_years").try_cast("double")).alias("age")).where("row_label is not null and column_label is not null")
+    ages = clients.groupBy("row_label", "column_label").agg(F.count("age").alias("n"), F.format_number(F.avg("age"), 1).alias("value"))
+    shown = show_linked(ages, counts.where(F.col("table") == "clients_by_type"), ["row_label", "column_label"], threshold=threshold)
+    return shown.select(F.lit("mean_age_by_type").alias("table"), "row_label", "column_label", "cell", F.lit(None).cast("string").alias("pct"))
 
 
 def _inputs(spark, data_dir):

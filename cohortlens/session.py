@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_KEY = "cohortlens.output.dir"
 
@@ -95,5 +96,17 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def read_output(spark: SparkSession, name: str, schema: StructType) -> DataFrame | None:
+    """Table ``name`` as an earlier run wrote it under the output root, if one did."""
+    path = output_path(spark, name)
+    return spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else None
+
+
 def data_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")

@@ -139,12 +139,15 @@ def parse_two_row_exports(files: DataFrame) -> DataFrame:
 
 def write_bundle(tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None,
                  fmt: str = "parquet") -> None:
-    """Write a named set of tables, one folder per table under ``root``."""
+    """Write a named set of tables, one folder per table under ``root``.
+
+    A table split by columns (``partition_by``) replaces only the parts that it has
+    rows for; parts written earlier stay.  Other tables are replaced as a whole.
+    """
     for name, df in tables.items():
         w = df.write.mode("overwrite").format(fmt)
-        cols = (partition_by or {}).get(name)
-        if cols:
-            w = w.partitionBy(*cols)
+        if cols := (partition_by or {}).get(name):
+            w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
         if fmt == "csv":
             w = w.option("header", True).option("nullValue", "NA")
         w.save(f"{root.rstrip('/')}/{name}")

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.session import ensure_checkpoint_dir, output_path
+from cohortlens.session import ensure_checkpoint_dir, output_path, read_output
 
 # Files per micro-batch: bounds the memory of one batch however many
 # deliveries are waiting.
@@ -25,10 +25,8 @@ MAX_FILES_PER_BATCH = 100
 
 def _stored_rows(spark: SparkSession, table: str, schema: StructType) -> int:
     """Rows of the table so far; Parquet keeps them in its file footers."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output_path(spark, table))
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return 0
-    return spark.read.schema(schema).parquet(output_path(spark, table)).count()
+    stored = read_output(spark, table, schema)
+    return 0 if stored is None else stored.count()
 
 
 def ingest_new_exports(spark: SparkSession, drop_dir: str, table: str, schema: StructType,

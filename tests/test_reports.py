@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans.reports import _cells, period_report, stacked_tables
+from cohortlens.plans.reports import _cells, mean_ages, period_report, stacked_tables
 
 
 def brute_force(rows, threshold):
@@ -54,6 +54,8 @@ def test_period_report_discloses_no_small_count(spark, sf_medium):
     assert rows
     by_column = {}
     for r in rows:
+        if r.table == "mean_age_by_type":
+            continue
         assert r.cell == "<11" or int(r.cell) >= 11
         by_column.setdefault((r.table, r.column_label), []).append(r)
     for cells in by_column.values():
@@ -63,3 +65,22 @@ def test_period_report_discloses_no_small_count(spark, sf_medium):
             assert total[0].cell == "<11"
         # a visible percent would give a hidden total back
         assert {c.pct == "suppressed" for c in cells} == {total[0].cell == "<11"}
+
+
+def test_mean_ages_disappear_with_their_cells(spark):
+    """Made-up cells: one shown, one hidden, one whose clients mostly gave no age."""
+    episodes = [(f"{kind}{i}", kind, "1", str(age) if i < ages else "No Age Provided") for kind, n, ages, age in
+                [("Child", 12, 12, 9), ("Youth", 10, 10, 20), ("Parent", 15, 3, 40)] for i in range(n)]
+    df = spark.createDataFrame(episodes + episodes[:3], "client_system_id string, client_type string, funding_round string, age_at_start_of_treatment_in_years string")
+    counts = spark.createDataFrame([("clients_by_type", kind, "1", cell) for kind, cell in [("Child", "12"), ("Youth", "<11"), ("Parent", "15")]],
+                                   "table string, row_label string, column_label string, cell string")
+    found = {r.row_label: r.cell for r in mean_ages(df, counts, 11).collect()}
+    assert found == {"Child": "9.0", "Youth": "suppressed", "Parent": "suppressed"}
+
+
+def test_the_report_has_satisfaction_by_round(spark, sf_medium):
+    rows = period_report(spark, sf_medium).collect()
+    by_round = {r.column_label for r in rows if r.table == "satisfaction_top_box_by_round"}
+    assert by_round and by_round <= {"1", "2", "3", "4", "5"}
+    hidden = {(r.row_label, r.column_label) for r in rows if r.table == "clients_by_type" and r.cell == "<11"}
+    assert all(r.cell == "suppressed" for r in rows if r.table == "mean_age_by_type" and (r.row_label, r.column_label) in hidden)
