@@ -9,6 +9,7 @@ automata of their own ranges.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -35,6 +36,9 @@ WAITING = 1_000_000
 #: The counts of words with a larger share of all words go to every task; fewer than 10,000 words have one.
 COMMON_SHARE = 1e-4
 
+#: Automata travel in pieces of this many bytes, so that a batch of rows stays small.
+PIECE_BYTES = 1 << 12
+
 _AUTOMATA = "range int, automaton binary"
 _QUESTION = pa.schema([
     ("range", pa.int32()), ("place", pa.int32()), ("phrase", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
@@ -78,7 +82,13 @@ class _Shard:
         none = [np.zeros(0, dtype=np.int64)] * (longest - 1), [np.zeros(0, dtype=np.uint64)] * (longest - 1)
         total = CountAutomaton(mix(_language_hashes(langs)), pa.array([f"{lang}\t" for lang in langs]), [totals, *none[0]], none[1])
         for part, automaton in [*counted.split(ranges), *total.split(ranges)]:
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([automaton.dumps()])], names=["range", "automaton"])
+            data = automaton.dumps()
+            pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+            one = uuid.uuid4().int >> 65
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(pieces), pa.int32()), pa.array([one] * len(pieces)), pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())],
+                names=["range", "shard", "piece", "automaton"],
+            )
 
 
 def _language_hashes(langs: list[str]) -> np.ndarray:
@@ -104,6 +114,22 @@ def _count(longest: int, ranges: int, batches: Iterable[pa.RecordBatch]) -> Iter
         yield from shard.automata(longest, ranges)
 
 
+def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, CountAutomaton]]:
+    """Automata from their pieces, which come in order."""
+    part, shard, data = None, None, bytearray()
+    for batch in batches:
+        for new_part, new_shard, piece in zip(*(batch.column(name).to_pylist() for name in ("range", "shard", "automaton")), strict=True):
+            if new_shard != shard or new_part != part:
+                if data:
+                    yield part, CountAutomaton.loads(data)
+                part, shard, data = new_part, new_shard, bytearray()
+            data += piece
+        del batch
+        pa.default_memory_pool().release_unused()
+    if data:
+        yield part, CountAutomaton.loads(data)
+
+
 def _unite(least: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the automata of each range, which come one after the other, and keep frequent sequences."""
     current, waiting = None, []
@@ -112,15 +138,14 @@ def _unite(least: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         automaton = unite(waiting).at_least(least)
         return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([automaton.dumps()])], names=["range", "automaton"])
 
-    for batch in batches:
-        for part, automaton in zip(batch.column("range").to_pylist(), batch.column("automaton"), strict=True):
-            if part != current:
-                if waiting:
-                    yield done()
-                current, waiting = part, []
-            waiting.append(CountAutomaton.loads(automaton.as_buffer()))
-            if sum(map(len, waiting[1:])) > max(WAITING, len(waiting[0])):
-                waiting = [unite(waiting)]
+    for part, automaton in _assemble(batches):
+        if part != current:
+            if waiting:
+                yield done()
+            current, waiting = part, []
+        waiting.append(automaton)
+        if sum(map(len, waiting[1:])) > max(WAITING, len(waiting[0])):
+            waiting = [unite(waiting)]
     if waiting:
         yield done()
 
@@ -240,8 +265,8 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, contained_p
     spark = docs.sparkSession
     docs = docs.select("lang", "text")
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    counted = docs.mapInArrow(partial(_count, longest, ranges), _AUTOMATA)
-    automata = cut_lineage(counted.repartition("range").sortWithinPartitions("range").mapInArrow(partial(_unite, least), _AUTOMATA))
+    counted = docs.mapInArrow(partial(_count, longest, ranges), "range int, shard long, piece int, automaton binary")
+    automata = cut_lineage(counted.repartition("range").sortWithinPartitions("range", "shard", "piece").mapInArrow(partial(_unite, least), _AUTOMATA))
 
     words = automata.mapInArrow(_words, "hash long, n long, word string").where("word is not null")
     totals = words.where(F.col("word").endswith("\t")).select(F.expr("left(word, length(word) - 1)").alias("lang"), F.col("n").alias("all_words"))
