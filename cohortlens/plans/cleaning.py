@@ -28,9 +28,9 @@ from cohortlens.functions import (
     squish,
     whole_number,
 )
-from cohortlens.operators.dedupe import drop_duplicated_keys
+from cohortlens.operators.dedupe import drop_duplicated_keys, duplicate_keys
 from cohortlens.operators.frames import classify_first_match
-from cohortlens.session import write_table
+from cohortlens.session import cut_lineage, write_table
 from cohortlens.sources import read_table
 
 # Race answers in code order 1..7; several answers are coded 88.
@@ -92,19 +92,24 @@ DEMOGRAPHIC_FIELDS = (
 )
 
 
-def unique_client_rows(profiles: DataFrame) -> DataFrame:
-    """Raw profile rows of real clients seen on exactly one row."""
-    return drop_duplicated_keys(real_client_rows(profiles), ["client_system_id"])
+def unique_client_rows(profiles: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Raw profile rows of real clients seen on exactly one row.
 
+    ``repeated`` may name the clients seen more often, where they are known."""
+    real = real_client_rows(profiles)
+    if repeated is None:
+        return drop_duplicated_keys(real, ["client_system_id"])
+    return real.join(repeated, "client_system_id", "left_anti")
 
-def clean_demographics_frame(profiles: DataFrame, keep_all_fields: bool = True) -> DataFrame:
+
+def clean_demographics_frame(profiles: DataFrame, keep_all_fields: bool = True, repeated: DataFrame | None = None) -> DataFrame:
     """One clean, recoded row per real client.
 
     Test accounts are dropped, then every row of a client seen more than
     once is dropped (conflicting re-exports cannot be resolved safely).
     Text is squished and non-answers become null; race is recoded.
     """
-    unique = unique_client_rows(profiles)
+    unique = unique_client_rows(profiles, repeated)
     cols = {
         "row_id": F.col("row_id"),
         "client_system_id": squish("client_system_id"),
@@ -132,12 +137,10 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the client profile export; writes the clean table, the removed
     duplicate rows for review, and a count of rows removed per reason."""
     raw = read_table(spark, data_dir, "client_profiles")
-    clean = write_table(clean_demographics_frame(raw), "clean_demographics")
     real = real_client_rows(raw)
-    dup_keys = (real.groupBy("client_system_id").count().filter("count > 1")
-                .select("client_system_id"))
-    write_table(real.join(dup_keys, "client_system_id", "left_semi"),
-                "clean_demographics_removed_duplicates")
+    repeated = cut_lineage(duplicate_keys(real, ["client_system_id"]))
+    clean = write_table(clean_demographics_frame(raw, repeated=repeated), "clean_demographics")
+    write_table(real.join(repeated, "client_system_id", "left_semi"), "clean_demographics_removed_duplicates")
     # one (reason, n_rows) row per count: rows read, test-account rows, and
     # rows of clients seen more than once
     read_counts = raw.agg(
@@ -146,9 +149,7 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.inline(F.array(
         F.struct(F.lit("rows_in").alias("reason"), F.col("rows_in").alias("n_rows")),
         F.struct(F.lit("test_account_rows").alias("reason"), F.col("test_account_rows").alias("n_rows")))))
-    dup_counts = real.groupBy("client_system_id").count().agg(
-        F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("n_rows")
-    ).select(F.lit("duplicate_rows").alias("reason"), "n_rows")
+    dup_counts = repeated.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")).select(F.lit("duplicate_rows").alias("reason"), "n_rows")
     counts = read_counts.unionByName(dup_counts)
     write_table(counts, "clean_demographics_removed_counts")
     return clean.select(*CLEAN_DEMOGRAPHICS_COLUMNS)

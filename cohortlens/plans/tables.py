@@ -214,7 +214,8 @@ def score_density_frame(values: DataFrame, col: str, grid=DENSITY_GRID) -> DataF
     over the literal grid, and contributions are summed per grid point.
     The bandwidth comes from one aggregate row (n, sd, quartiles).
     """
-    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    # Stored, as the bandwidth and the density each read the values.
+    v = cut_lineage(values.select(F.col(col).cast("double").alias("v"))).filter(F.col("v").isNotNull())
     st = v.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
                F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
     lo, hi, step = grid

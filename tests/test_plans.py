@@ -37,3 +37,12 @@ def test_survey_cleaning_prunes_unused_columns(spark, sf_medium):
 def test_the_scorecard_scans_episodes_twice(spark, sf_small):
     plan = job("kpi_scorecard")(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 3  # episodes for the counts and for the surveys' clients, and the surveys
+
+
+def test_cleaning_demographics_counts_repeated_clients_once(spark, sf_small, monkeypatch):
+    counted = []
+    plain = cleaning.duplicate_keys
+    monkeypatch.setattr(cleaning, "duplicate_keys", lambda *args: counted.append(args) or plain(*args))
+    monkeypatch.setattr(cleaning, "drop_duplicated_keys", None)  # would count them again
+    assert cleaning.clean_demographics(spark, sf_small).count() > 0
+    assert len(counted) == 1
