@@ -31,7 +31,7 @@ LEVEL = 3
 #: Labelled documents of each label that dictionaries and calibration are fitted on.
 DOCUMENTS_PER_LABEL = 1_200
 #: Bytes of ordinary text in both dictionaries, and of toxic word beginnings in one.
-ORDINARY_BYTES, TOXIC_BYTES = 30_000, 4_000
+ORDINARY_BYTES, TOXIC_BYTES = 30_000, 12_000
 #: Lengths of word beginnings, and how many standard errors their shares must lie apart.
 BEGINNINGS, MIN_DEVIATION = (4, 5, 7), 6.0
 
@@ -93,6 +93,15 @@ def toxic_beginnings(words: Words, toxic: np.ndarray) -> list[bytes]:
     return kept
 
 
+def at_every_alignment(piece: bytes) -> bytes:
+    """``piece`` three times, starting once at each remainder by three.
+
+    zstandard looks up short matches at every third byte of a dictionary only, so
+    a piece that stands there once is found or missed by chance.
+    """
+    return 3 * (piece if len(piece) % 3 else piece + b"\1")
+
+
 @dataclass
 class ToxicityModel:
     """Contents of the two dictionaries and the calibration of their gains."""
@@ -147,7 +156,7 @@ class ToxicityModel:
         other = [w for i in np.flatnonzero(~toxic) for w in windows[first[i] : first[i + 1]]]
         step = 1 + sum(map(len, other)) // ORDINARY_BYTES
         ordinary = b"".join(other[::step])[:ORDINARY_BYTES]
-        pieces = b"".join(toxic_beginnings(words, toxic)[::-1])[-TOXIC_BYTES:]
+        pieces = b"".join(map(at_every_alignment, toxic_beginnings(words, toxic)[::-1]))[-TOXIC_BYTES:]
         # Bytes that no text holds keep the ordinary part at the same distance in both.
         filler = bytes(np.random.default_rng(50).integers(1, 9, len(pieces), dtype=np.uint8))
         model = cls(filler + ordinary, pieces + ordinary, np.zeros(9))
