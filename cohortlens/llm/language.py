@@ -158,8 +158,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Drop documents whose language is unknown or ambiguous.
 
     Kept rows stay as they are, but a null ``lang`` is filled with the prediction.
+    A text that is null or has no letter goes.  A model that knows no language
+    cannot call a text ambiguous, so all others stay as they are.
     """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
-        return docs.limit(0)
+        return lettered
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.where(F.col("text").rlike(r"\p{L}")).mapInArrow(partial(_keep, shared), docs.schema)
+    return lettered.mapInArrow(partial(_keep, shared), docs.schema)
