@@ -14,9 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` (long).  Each pass first hangs
     every larger neighbour of a node, then every smaller one, on the
     smallest node known around it; the edges shrink to one star per
-    component.  A pass is two aggregations with partial sums and two joins,
-    so no task holds the neighbours of one node, and each pass is
-    checkpointed, so a lost executor costs one pass at most.
+    component.  A pass is two aggregations with partial sums and two joins
+    on nodes; no task holds a node's neighbours in memory, and the planner
+    splits a join's partition that one much-linked node makes too large.
+    Each pass is checkpointed, so a lost executor costs one pass at most.
 
     Returns ``node`` and ``component`` (the smallest node reachable), one
     row for each node that has an edge to another node.  Null ends and
