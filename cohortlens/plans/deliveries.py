@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.frames import coerce_types, drop_empty_columns
 from cohortlens.session import data_path, output_path, write_table
 from cohortlens.sources import read_table
-from cohortlens.sources.exports import parse_two_row_exports
+from cohortlens.sources.exports import parse_two_row_exports, read_export
 from cohortlens.streaming.deliveries import take_in_deliveries, whole_form_id
 
 
@@ -50,3 +51,20 @@ def current_forms(spark: SparkSession, data_dir: str, intake: str | None = None)
     unnamed = records.where(whole_form_id().isNull())
     write_table(unnamed.select("file_id", "record_number", "client_system_id", "form_id"), "forms_without_id")
     return write_table(forms.select("form_id", "version.*", "n_deliveries", "first_delivered_at"), "current_forms")
+
+
+# Columns of a discharge export that are not text.
+DISCHARGE_TYPES = {
+    "row_id": "bigint", "intervention_start": "date", "intervention_end": "date",
+    "pre_score": "double", "post_score": "double", "exported_at": "timestamp",
+}
+
+
+def read_discharge_export(spark: SparkSession, path: str) -> DataFrame:
+    """A discharge export's CSV files as a typed table.
+
+    Names become snake_case, missing-value marks become null, and columns that no row
+    fills are dropped.  A value that its column's type cannot hold is null.
+    """
+    export = drop_empty_columns(read_export(spark, path))
+    return coerce_types(export, {c: kind for c, kind in DISCHARGE_TYPES.items() if c in export.columns})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import squish
 from cohortlens.functions.text import replace_in_order
-from cohortlens.operators.frames import recode
+from cohortlens.operators.frames import order_levels, override_values, recode, to_wide
 from cohortlens.operators.tabulate import percent_text
 from cohortlens.plans.cleaning import clean_grantee_master_frame, unique_client_rows
 from cohortlens.session import cut_lineage, write_table
@@ -102,6 +102,33 @@ def grantee_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "grantees"), read_table(spark, data_dir, "county_regions")))
 
 
+REGIONS = (*(f"Region {n}" for n in range(1, 11)), "Statewide")
+
+
+def grantee_table_frame(grantees: DataFrame, county_regions: DataFrame) -> DataFrame:
+    """Grantee characteristics as printed: a row for each level, a column for each round.
+
+    Cells are counts with the share of their round.  A grant without a region gets that of
+    its county.  ``position`` orders the rows of a characteristic: regions by number, all
+    other levels from the most to the least frequent.
+    """
+    by_county = county_regions.select("county", F.col("region").cast("int").alias("value"))
+    cells = grantee_characteristics_frame(override_values(grantees, by_county, "county", "region", only_over=[None]))
+    wide = to_wide(cells, ["characteristic", "level"], "round", "cell", [*ROUNDS, ALL_ROUNDS])
+    total = cells.where(F.col("round") == ALL_ROUNDS).select("characteristic", "level", "n")
+    place = Window.partitionBy("characteristic").orderBy(order_levels("level", REGIONS).asc_nulls_last(), F.desc("n"), "level")
+    return wide.join(total, ["characteristic", "level"]).select(
+        "characteristic", F.row_number().over(place).alias("position"), "level",
+        *(F.col(r).alias(r.lower().replace(" ", "_")) for r in (*ROUNDS, ALL_ROUNDS)))
+
+
+def grantee_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printed table of grantee characteristics by funding round; saved as a table."""
+    county_regions = read_table(spark, data_dir, "county_regions")
+    grantees = clean_grantee_master_frame(read_table(spark, data_dir, "grantees"), county_regions)
+    return write_table(grantee_table_frame(grantees, county_regions), "grantee_table")
+
+
 def code_client_answers_frame(profiles: DataFrame) -> DataFrame:
     """Each client's answers with their codes; an answer outside the codebook has no code."""
     columns = ["client_system_id"]

@@ -56,10 +56,15 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str | list[str], tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Single-header CSV export as text columns with cleaned names."""
+    """Single-header CSV export as text columns with cleaned names.
+
+    Names come from the header itself, as Spark's reader renames repeated ones.
+    """
     df = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
           .option("inferSchema", False).csv(path))
-    df = df.toDF(*clean_names(df.columns))
+    header = spark.read.text(path).where("trim(value) <> ''").first()
+    names = next(csv.reader([header[0].removeprefix("\ufeff")])) if header else []
+    df = df.toDF(*clean_names(names))
     return null_tokens(df, tokens)
 
 

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from cohortlens.plans.deliveries import current_forms, file_manifest, read_two_row_header_export
+from cohortlens.plans.deliveries import current_forms, file_manifest, read_discharge_export, read_two_row_header_export
 from cohortlens.sources.exports import parse_two_row_exports, read_files
 from cohortlens.streaming.deliveries import form_versions, take_in_deliveries
 
@@ -94,3 +94,13 @@ def test_manifest_lists_empty_files(spark, sf_medium):
     files = file_manifest(spark, sf_medium).collect()
     assert len({f.file_id for f in files}) == len(files)
     assert any(f.n_forms == 0 for f in files) and all(f.file.lower().endswith(".csv") for f in files)
+
+
+def test_discharge_export_is_typed(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(
+        'Row ID,"Client System ID",Pre Score,Pre Score,Intervention Start,1st Note,Unused\n'
+        '1,c1,3.5,x,2025-01-02,"a, ""b""",-\n2, N/A ,many,NA,soon,-,\n', encoding="utf-8")
+    found = read_discharge_export(spark, str(tmp_path))
+    assert found.columns == ["row_id", "client_system_id", "pre_score", "pre_score_2", "intervention_start", "x1st_note"]
+    assert [tuple(map(str, r)) for r in found.orderBy("row_id").collect()] == [
+        ("1", "c1", "3.5", "x", "2025-01-02", 'a, "b"'), ("2", "None", "None", "None", "None", "None")]

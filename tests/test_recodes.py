@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.plans.recodes import grantee_characteristics_frame, recode_demographics_frame
+from cohortlens.plans.recodes import grantee_characteristics_frame, grantee_table_frame, recode_demographics_frame
 
 
 def test_demographics_are_recoded(spark):
@@ -31,3 +31,19 @@ def test_grantees_are_counted_between_and_within_rounds(spark):
     assert found["grant_track", "T", "Round 3"].cell == "0 (0.0%)"
     assert found["region", "Statewide", "Round 1"].cell == "1 (50.0%)"
     assert found["ebp_group", "EBP", "Round 3"].pct_of_round == 0.0
+
+
+def test_printed_table_takes_missing_regions_from_the_county(spark):
+    rows = [("Round 1", "U", "X", None, None, "Elm"), ("Round 2", "T", "X", None, 2, "Elm"), ("Round 2", "T", "X", None, None, "Ash"), ("Round 2", "T", "X", None, 11, None)]
+    grantees = spark.createDataFrame(rows, "round_label string, grant_track string, entity_type string, ebp_group string, region int, county string")
+    regions = spark.createDataFrame([("Elm", 10), ("Oak", 3)], "county string, region int")
+    found = [tuple(r) for r in grantee_table_frame(grantees, regions).orderBy("characteristic", "position").collect()]
+    none, all_of = "0 (0.0%)", "1 (100.0%)"
+    assert found == [
+        ("entity_type", 1, "X", all_of, "3 (100.0%)", none, none, none, "4 (100.0%)"),
+        ("grant_track", 1, "T", none, "3 (100.0%)", none, none, none, "3 (75.0%)"),
+        ("grant_track", 2, "U", all_of, none, none, none, none, "1 (25.0%)"),
+        ("region", 1, "Region 2", none, "1 (50.0%)", none, none, none, "1 (33.3%)"),
+        ("region", 2, "Region 10", all_of, none, none, none, none, "1 (33.3%)"),
+        ("region", 3, "Statewide", none, "1 (50.0%)", none, none, none, "1 (33.3%)"),
+    ]
