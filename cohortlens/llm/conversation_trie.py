@@ -22,10 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.textarrays import WHITE_SPACE, small_slices, text_bytes
 from cohortlens.operators.running import add_running_totals, sort_groups
 from cohortlens.session import cut_lineage
 
-WORDS = r"[^\x20\x09-\x0D]+"
 #: The sketch has this many rows of counters of one byte each.
 SKETCH_ROWS = 4
 #: Most counters in a row: the sketch never takes more than 64 MB.  If it fills up, more prefixes are shuffled.
@@ -122,13 +122,27 @@ def _hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its number of words, which end at white space."""
+    for batch in small_slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        begins = ~WHITE_SPACE[data]
+        begins[1:] &= WHITE_SPACE[data[:-1]]
+        edges = offsets[:-1][offsets[:-1] < len(data)]
+        begins[edges] = ~WHITE_SPACE[data[edges]]
+        words = np.searchsorted(np.flatnonzero(begins), offsets)
+        kept = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(np.diff(words))], names=[*kept, "words"])
+
+
 def _paths(turns: DataFrame) -> DataFrame:
     """Every prefix of every conversation with a digest of 128 bits, ``a`` and ``b``."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     hashed = turns.where("conv_id is not null").select(
-        F.col("conv_id").cast("long"), "turn", F.xxhash64(role, text).alias("x"), F.xxhash64(F.lit(1), text, role).alias("y"),
-        F.regexp_count(text, F.lit(WORDS)).cast("long").alias("words"),
-    )
+        F.col("conv_id").cast("long"), "turn", F.xxhash64(role, text).alias("x"), F.xxhash64(F.lit(1), text, role).alias("y"), text.alias("text"))
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in hashed.drop("text").dtypes)
+    # Stored first, as sorting reads its rows twice; from here on there are no texts.
+    hashed = cut_lineage(hashed.mapInArrow(_count_words, f"{fields}, words long"))
     numbered = add_running_totals(sort_groups(hashed, ["conv_id"], ["turn", "x", "y"]), ["conv_id"], {"depth": F.lit(1)})
     own = numbered.select("conv_id", "depth", "words", F.xxhash64("x", "y", "depth").alias("own_a"), F.xxhash64("depth", "y", "x").alias("own_b"))
     return cut_lineage(add_running_totals(own, ["conv_id"], {"a": F.col("own_a"), "b": F.col("own_b"), "total": F.col("words")}))

@@ -96,7 +96,7 @@ def add_running_totals(stored: DataFrame, by: Sequence[str], totals: Mapping[str
     """Add running totals within each group, the row itself included, and ``is_last``.
 
     ``stored`` comes from :func:`sort_groups`, by the same groups; columns may have
-    been added or dropped since, rows not.  ``totals`` names the new columns and
+    been added or dropped since, and whole groups dropped, but no other rows.  ``totals`` names the new columns and
     the whole numbers that they add up; nulls count as 0.  Sums wrap around at 64
     bits.  ``is_last`` marks each group's last row.  The result can be passed in again.
     """

@@ -73,3 +73,19 @@ def test_repeated_rows_are_turns(spark):
     found = {tuple(row) for row in conversation_trie.conversation_trie(spark.createDataFrame(rows, SCHEMA)).collect()}
     turn = ("user", "hello there")
     assert found == plain_trie({1: [turn] * 3, 2: [turn]})
+
+
+def test_texts_are_read_once(spark):
+    """Hashing texts and counting their words takes most of the time; sorting must not repeat it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = ["", " ", None, "one", " two\x0bwords\t", "é\u00a0ü \u2003 x", "a\x1cb\r\n\r\nc"]
+    turns = spark.createDataFrame([(i, 0, "user", text) for i, text in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    paths = conversation_trie._paths(turns.mapInArrow(watched, turns.schema)).collect()
+    assert {row["conv_id"]: row["words"] for row in paths} == {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text in enumerate(texts)}
+    assert read.value == len(texts)
