@@ -35,15 +35,27 @@ def form_versions(records: DataFrame) -> DataFrame:
     """Latest version, deliveries and first delivery of each form in ``records``.
 
     Records without a whole-number form ID that fits into 64 bits are left out.
+    A record is known by its ``file_id`` and ``record_number``.
     """
-    latest = F.struct("delivered_at", "file_id", "record_number")
     version = F.struct(
         "file_id", F.regexp_extract("file_path", "^[^/]*/[^/]*/([^/]*)/", 1).alias("instrument"), "client_system_id",
         "collection", "date_completed", F.transform("answers", lambda a: a["response"]).alias("answers"))
     forms = records.withColumn("form_id", whole_form_id()).where("form_id is not null")
-    return forms.groupBy("form_id").agg(
-        F.max(latest).alias("latest"), F.max_by(version, latest).alias("version"),
-        F.count(F.lit(1)).alias("n_deliveries"), F.min("delivered_at").alias("first_delivered_at"))
+    return _latest_versions(forms.select(
+        "form_id", F.struct("delivered_at", "file_id", "record_number").alias("latest"), version.alias("version"),
+        F.lit(1).cast("long").alias("n_deliveries"), F.col("delivered_at").alias("first_delivered_at")))
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """One row for each form: its latest version, with all deliveries counted.
+
+    Only keys and counts are grouped.  Answers, which take most of the memory, pass by
+    the latest keys and are never sorted.
+    """
+    newest = versions.groupBy("form_id").agg(
+        F.max("latest").alias("latest"), F.sum("n_deliveries").alias("n_deliveries"), F.min("first_delivered_at").alias("first_delivered_at"))
+    found = versions.select("form_id", "latest", "version").join(newest.hint("shuffle_hash"), ["form_id", "latest"])
+    return found.select("form_id", "latest", "version", "n_deliveries", "first_delivered_at")
 
 
 def whole_form_id():
@@ -52,10 +64,8 @@ def whole_form_id():
 
 
 def merge_versions(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Both tables of :func:`form_versions` as one."""
-    return known.unionByName(new).groupBy("form_id").agg(
-        F.max("latest").alias("latest"), F.max_by("version", "latest").alias("version"),
-        F.sum("n_deliveries").alias("n_deliveries"), F.min("first_delivered_at").alias("first_delivered_at"))
+    """Both tables of :func:`form_versions` as one; they have no record in common."""
+    return _latest_versions(known.unionByName(new))
 
 
 def take_in_deliveries(spark: SparkSession, arrivals: str, intake: str, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:

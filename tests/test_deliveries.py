@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import re
 
 import pytest
 
 from cohortlens.plans.deliveries import current_forms, file_manifest, read_discharge_export, read_two_row_header_export
 from cohortlens.sources.exports import parse_two_row_exports, read_files
-from cohortlens.streaming.deliveries import form_versions, take_in_deliveries
+from cohortlens.streaming.deliveries import form_versions, merge_versions, take_in_deliveries
 
 
 def export(rows: list[list[str]]) -> str:
@@ -90,6 +91,15 @@ def test_current_forms_of_all_deliveries(spark, sf_small):
     assert forms.count() > 0
 
 
+def test_answers_are_neither_sorted_nor_grouped(spark, sf_small):
+    """Sorting holds a task's rows in memory, so only keys and counts may be sorted."""
+    forms = form_versions(read_two_row_header_export(spark, sf_small))
+    for found in (forms, merge_versions(forms, forms)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        sorting = [line for line in plan.splitlines() if re.search(r"\b(Sort|SortAggregate|SortMergeJoin)\b", line)]
+        assert sorting and not [line for line in sorting if "version" in line or "answers" in line]
+
+
 def test_manifest_lists_empty_files(spark, sf_medium):
     files = file_manifest(spark, sf_medium).collect()
     assert len({f.file_id for f in files}) == len(files)
