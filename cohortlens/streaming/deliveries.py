@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlens.sources.exports import parse_two_row_exports
 
@@ -68,6 +69,21 @@ def merge_versions(known: DataFrame, new: DataFrame) -> DataFrame:
     return _latest_versions(known.unionByName(new))
 
 
+def _run_unsorted(stream: DataStreamWriter, spark: SparkSession) -> None:
+    """Run a stream to its end whose tasks each write to one partition folder.
+
+    Spark sorts a task's rows by folder before it writes them, and holds them for
+    that, unless it may keep a file open for each folder.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        stream.start().awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def take_in_deliveries(spark: SparkSession, arrivals: str, intake: str, files_per_batch: int = FILES_PER_BATCH) -> tuple[DataFrame, DataFrame]:
     """Take in what has arrived since the last run; return current forms and all records.
 
@@ -82,8 +98,9 @@ def take_in_deliveries(spark: SparkSession, arrivals: str, intake: str, files_pe
         .where(F.lower("file_path").endswith(".csv")).dropDuplicates(["file_id"])
     )
     parsed = parse_two_row_exports(files).withColumn("run", F.lit(run))
-    parsed.writeStream.format("parquet").partitionBy("run").option("path", f"{intake}/records").option(
-        "checkpointLocation", f"{intake}/seen").outputMode("append").trigger(availableNow=True).start().awaitTermination()
+    stream = parsed.writeStream.format("parquet").partitionBy("run").option("path", f"{intake}/records").option(
+        "checkpointLocation", f"{intake}/seen").outputMode("append").trigger(availableNow=True)
+    _run_unsorted(stream, spark)
     records = spark.read.schema(parsed.schema).parquet(f"{intake}/records")
     forms = form_versions(records.where(F.col("run") >= run))
     if runs:

@@ -8,6 +8,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortlens.plans.deliveries import current_forms, file_manifest, read_discharge_export, read_two_row_header_export
 from cohortlens.sources.exports import parse_two_row_exports, read_files
@@ -100,6 +101,23 @@ def test_answers_are_neither_sorted_nor_grouped(spark, sf_small):
         assert sorting and not [line for line in sorting if "version" in line or "answers" in line]
 
 
+def test_records_are_written_unsorted(spark, tmp_path, monkeypatch):
+    """Spark sorts rows by folder before writing unless files may stay open; the session keeps its own setting."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(setting), []
+    start = DataStreamWriter.start
+
+    def watched(stream):
+        during.append(spark.conf.get(setting))
+        return start(stream)
+
+    monkeypatch.setattr(DataStreamWriter, "start", watched)
+    spark.createDataFrame(deliveries(), FILES).write.parquet(str(tmp_path / "in"))
+    forms, _ = take_in_deliveries(spark, f"{tmp_path}/in", str(tmp_path / "intake"))
+    assert forms.count() == 2
+    assert during == ["1"] and spark.conf.get(setting) == before
+
+
 def test_manifest_lists_empty_files(spark, sf_medium):
     files = file_manifest(spark, sf_medium).collect()
     assert len({f.file_id for f in files}) == len(files)
