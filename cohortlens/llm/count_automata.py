@@ -28,7 +28,7 @@ def prefix_ranges(first: np.ndarray, second: np.ndarray | None, ranges: int) ->
     after a very common word are spread over all ranges.
     """
     digest = mix(first) if second is None else mix(first * _SPREAD + second)
-    return ((digest >> _HIGH) * np.uint64(ranges) >> _HIGH).astype(np.int64)
+    return ((digest >> _HIGH) * np.uint64(ranges) >> _HIGH).astype(np.int32)
 
 
 @dataclass
@@ -117,19 +117,41 @@ class CountAutomaton:
         return words, counts
 
 
+def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, the place of each key among them, and how often each occurs.
+
+    Like ``np.unique``, with half of its memory: places take four bytes.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    places = np.empty(len(keys), dtype=np.uint32)
+    places[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    del order
+    starts = np.flatnonzero(new)
+    return keys[starts], places, np.diff(starts, append=len(keys))
+
+
 def count_sequences(hashes: np.ndarray, left: np.ndarray, longest: int) -> CountAutomaton:
     """Count all runs of up to ``longest`` words.
 
     ``left`` says for each word how many follow in its piece of text, itself included.
     The automaton has no texts.
     """
-    words, letters = np.unique(hashes, return_inverse=True)
-    weights, all_arcs = [np.bincount(letters, minlength=len(words))], []
-    state, letters = letters.astype(np.uint64), letters.astype(np.uint64)
+    words, letters, counts = _number(hashes)
+    del hashes
+    weights, all_arcs, state = [counts], [], letters
     for length in range(2, longest + 1):
         at = np.flatnonzero(left >= length)
-        arcs, ends, counts = np.unique(state[at] << _HIGH | letters[at + length - 1], return_inverse=True, return_counts=True)
-        state[at] = ends
+        keys = state[at].astype(np.uint64)
+        keys <<= _HIGH
+        keys |= letters[at + (length - 1)]
+        del at
+        arcs, ends, counts = _number(keys)
+        del keys
+        state = np.zeros(len(letters), dtype=np.uint32)
+        state[left >= length] = ends
         weights.append(counts)
         all_arcs.append(arcs)
     return CountAutomaton(words, pa.nulls(len(words), pa.string()), weights, all_arcs)

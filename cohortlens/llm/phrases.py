@@ -50,7 +50,8 @@ _QUESTIONS = "range int, place int, phrase array<long>, counts array<long>, path
 class _Shard:
     """The words of some texts, hashed together with their languages."""
 
-    def __init__(self) -> None:
+    def __init__(self, longest: int) -> None:
+        self.longest = longest
         self.hashes, self.left, self.known, self.names = [], [], [], []
         self.totals: Counter[str] = Counter()
         self.bytes = 0
@@ -70,14 +71,26 @@ class _Shard:
         piece = np.concatenate([[0], np.cumsum(_ENDS[words.data])])[words.starts] + text
         ends = np.flatnonzero(np.diff(piece, append=-1))
         self.hashes.append(hashes)
-        self.left.append(ends[np.searchsorted(ends, np.arange(len(text)))] - np.arange(len(text)) + 1)
+        left = ends[np.searchsorted(ends, np.arange(len(text)))] - np.arange(len(text)) + 1
+        self.left.append(np.minimum(left, self.longest).astype(np.min_scalar_type(self.longest)))
         self.bytes += len(words.data)
 
-    def automata(self, longest: int, ranges: int) -> Iterator[pa.RecordBatch]:
-        """Counts of all runs of words by range; a language's number of words is that of an empty word."""
-        counted = count_sequences(np.concatenate(self.hashes), np.concatenate(self.left), longest)
-        first = np.unique(np.concatenate(self.known), return_index=True)[1]
+    def _take(self, name: str) -> np.ndarray:
+        """All of a list of arrays as one; the shard itself keeps none, so that a task holds its words once."""
+        parts = getattr(self, name)
+        setattr(self, name, [])
+        return np.concatenate(parts)
+
+    def automata(self, ranges: int) -> Iterator[pa.RecordBatch]:
+        """Counts of all runs of words by range; a language's number of words is that of an empty word.
+
+        This uses the shard up.
+        """
+        longest = self.longest
+        counted = count_sequences(self._take("hashes"), self._take("left"), longest)
+        first = np.unique(self._take("known"), return_index=True)[1]
         counted.texts = pa.chunked_array(self.names, pa.string()).combine_chunks().take(pa.array(first))
+        self.names = []
         langs, totals = list(self.totals), np.array(list(self.totals.values()))
         none = [np.zeros(0, dtype=np.int64)] * (longest - 1), [np.zeros(0, dtype=np.uint64)] * (longest - 1)
         total = CountAutomaton(mix(_language_hashes(langs)), pa.array([f"{lang}\t" for lang in langs]), [totals, *none[0]], none[1])
@@ -104,14 +117,14 @@ def _stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 
 
 def _count(longest: int, ranges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = _Shard()
+    shard = _Shard(longest)
     for batch in small_slices(batches):
         shard.add(batch)
         if shard.bytes >= COUNTED_BYTES:
-            yield from shard.automata(longest, ranges)
-            shard = _Shard()
+            yield from shard.automata(ranges)
+            shard = _Shard(longest)
     if shard.hashes:
-        yield from shard.automata(longest, ranges)
+        yield from shard.automata(ranges)
 
 
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, CountAutomaton]]:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from cohortlens.llm import phrases
+from cohortlens.llm.count_automata import count_sequences
 
 SCHEMA = "doc_id long, text string, lang string, n long, word string"
 
@@ -81,3 +84,18 @@ def test_uniting_in_steps_changes_nothing():
 
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counting_takes_few_bytes_a_word():
+    """Tasks count side by side in one executor, so what counting takes for each word is bounded."""
+    words = 400_000
+    hashes = np.random.default_rng(1).zipf(1.3, words).astype(np.uint64)
+    left = np.minimum(np.arange(words, 0, -1), 3).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        counted = count_sequences(hashes, left, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [int(weights.sum()) for weights in counted.weights] == [words, words - 1, words - 2]
+    assert peak < 75 * words
