@@ -73,11 +73,11 @@ def _run_unsorted(stream: DataStreamWriter, spark: SparkSession) -> None:
     """Run a stream to its end whose tasks each write to one partition folder.
 
     Spark sorts a task's rows by folder before it writes them, and holds them for
-    that, unless it may keep a file open for each folder.
+    that, unless fewer files are open than it may keep open.
     """
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "1")
+    spark.conf.set(setting, "2")
     try:
         stream.start().awaitTermination()
     finally:

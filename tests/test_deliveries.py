@@ -102,7 +102,7 @@ def test_answers_are_neither_sorted_nor_grouped(spark, sf_small):
 
 
 def test_records_are_written_unsorted(spark, tmp_path, monkeypatch):
-    """Spark sorts rows by folder before writing unless files may stay open; the session keeps its own setting."""
+    """Spark sorts rows by folder before writing unless more than one file may stay open; the session keeps its setting."""
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before, during = spark.conf.get(setting), []
     start = DataStreamWriter.start
@@ -115,7 +115,7 @@ def test_records_are_written_unsorted(spark, tmp_path, monkeypatch):
     spark.createDataFrame(deliveries(), FILES).write.parquet(str(tmp_path / "in"))
     forms, _ = take_in_deliveries(spark, f"{tmp_path}/in", str(tmp_path / "intake"))
     assert forms.count() == 2
-    assert during == ["1"] and spark.conf.get(setting) == before
+    assert during == ["2"] and spark.conf.get(setting) == before
 
 
 def test_manifest_lists_empty_files(spark, sf_medium):
