@@ -15,7 +15,7 @@ import pickle
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from cohortlens.llm.textarrays import WHITE_SPACE, from_planes, separators, smal
 PART_CHARS = 1 << 14
 #: Distinct words whose tokens a Python worker remembers at a time.
 REMEMBERED_WORDS = 1_000_000
+#: New words that are encoded in one call.
+WORDS_AT_ONCE = 4096
 #: First reach of a window to either side of a join, in bytes; longer than any added token.
 REACH = 64
 
@@ -65,30 +67,30 @@ class SpanEncoder:
 
     def encode_text(self, text: str) -> np.ndarray:
         """Tokens of one text, as the tokenizer gives them."""
-        return self._tokens([text], self.tokenizer.encode_batch([text], add_special_tokens=False))[0]
-
-    @staticmethod
-    def _tokens(texts: list[str], encoded: list) -> list[np.ndarray]:
-        found = []
-        for text, one in zip(texts, encoded, strict=True):
-            tokens = np.zeros(len(one.ids), dtype=TOKEN)
-            if len(tokens):
-                tokens["id"] = one.ids
-                spans = np.array(one.offsets)
-                if not text.isascii():
-                    spans = _byte_places(text)[spans]
-                tokens["start"], tokens["end"] = spans[:, 0], spans[:, 1]
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
+        tokens = np.zeros(len(encoded.ids), dtype=TOKEN)
+        tokens["id"] = encoded.ids
+        spans = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(tokens))
+        if not text.isascii():
+            spans = _byte_places(text)[spans]
+        tokens["start"], tokens["end"] = spans[::2], spans[1::2]
+        return tokens
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words, thousands at a time as one text with a space after each."""
+        found, sizes = [self.tokens], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            starts = np.cumsum([0] + [len(word) + 1 for word in some])
+            tokens = self.encode_text(b" ".join(some).decode())
+            sizes.append(np.diff(np.searchsorted(tokens["start"], starts)))
+            shift = np.repeat(starts[:-1], sizes[-1])
+            tokens["start"] -= shift
+            tokens["end"] -= shift
             found.append(tokens)
-        return found
-
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = []
-        for at in range(0, len(texts), 4096):
-            some = texts[at : at + 4096]
-            found += self._tokens(some, self.tokenizer.encode_batch(some, add_special_tokens=False))
-        sizes = np.array([len(tokens) for tokens in found])
+        sizes = np.concatenate(sizes)
         ends = len(self.tokens) + np.cumsum(sizes)
-        self.tokens = np.concatenate([self.tokens, *found])
+        self.tokens = np.concatenate(found)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.places = np.insert(self.places, at, [ends - sizes, ends], axis=1)
@@ -102,7 +104,7 @@ class SpanEncoder:
             self._forget()
         new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
         if len(new):
-            self._learn(distinct[new], [words.text(i).decode() for i in first[new]])
+            self._learn(distinct[new], [words.text(i) for i in first[new]])
         starts, ends = self.places[:, np.searchsorted(self.known, distinct)]
         sizes = (ends - starts)[inverse]
         total = np.concatenate([[0], np.cumsum(sizes)])

@@ -300,9 +300,17 @@ def snapshot(profiles: DataFrame, cut=None) -> DataFrame:
 
 
 def snapshot_diff_frame(profiles: DataFrame, cut=DRIFT_CUT) -> DataFrame:
+    """Differences between each client's latest row before ``cut`` and the latest of all.
+
+    A client without a row from the cut on has not changed, so earlier rows are
+    left out of the second snapshot.  Undated rows stay, as a client may have no
+    others, and so do rows without a client id, which match no row of the first.
+    """
     cols = [c for c in profiles.columns if c not in PROFILE_KEY_COLUMNS]
+    exported, client = F.col("exported_at"), F.col("client_system_id")
+    later = profiles.filter((exported >= F.lit(cut)) | exported.isNull() | client.isNull())
     old = snapshot(profiles, cut).select("client_system_id", F.struct(*cols).alias("o"))
-    new = snapshot(profiles).select("client_system_id", F.struct(*cols).alias("n"))
+    new = snapshot(later).select("client_system_id", "exported_at", F.struct(*cols).alias("n"))
     j = old.join(new, "client_system_id", "full")
     diffs = F.filter(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"o.{c}").cast("string").alias("old_value"),
@@ -311,9 +319,9 @@ def snapshot_diff_frame(profiles: DataFrame, cut=DRIFT_CUT) -> DataFrame:
     nul = F.lit(None).cast("string")
     entries = (F.when(F.col("o").isNull(), F.array(F.struct(F.lit("added").alias("change"),
                       nul.alias("column_name"), nul.alias("old_value"), nul.alias("new_value"))))
-               .when(F.col("n").isNull(), F.array(F.struct(F.lit("removed").alias("change"),
+               .when(client.isNull(), F.array(F.struct(F.lit("removed").alias("change"),
                      nul.alias("column_name"), nul.alias("old_value"), nul.alias("new_value"))))
-               .otherwise(F.transform(diffs, lambda x: F.struct(
+               .when(exported.isNotNull(), F.transform(diffs, lambda x: F.struct(
                    F.lit("changed").alias("change"), x["column_name"].alias("column_name"),
                    x["old_value"].alias("old_value"), x["new_value"].alias("new_value")))))
     return j.select("client_system_id", F.inline(entries))

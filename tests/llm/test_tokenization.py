@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import tokenization
@@ -56,6 +57,32 @@ def test_texts_of_all_lengths_round_trip(spark, file, encoder):
         assert row["decoded"] == encoder.tokenizer.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 4096])
+def test_words_learned_together_have_the_tokens_of_whole_texts(file, encoder, at_once, monkeypatch):
+    monkeypatch.setattr(tokenization, "WORDS_AT_ONCE", at_once)
+    learner, rng = tokenization.SpanEncoder(encoder.tokenizer), random.Random(9)
+    for _ in range(20):
+        texts = [made_text(rng, rng.randint(0, 60), 0.4) for _ in range(30)] + [None, "", " "]
+        tokens, edges = learner.encode(pa.array(texts))
+        for text, start, stop in zip(texts, edges[:-1], edges[1:], strict=True):
+            assert tokens[start:stop].tolist() == encoder.encode_text(text or "").tolist()
+
+
+def test_new_words_share_calls_of_the_tokenizer(encoder):
+    class Counting:
+        calls = 0
+
+        def encode(self, text, **options):
+            self.calls += 1
+            return encoder.tokenizer.encode(text, **options)
+
+    counting = Counting()
+    learner = tokenization.SpanEncoder(counting)
+    for _ in range(2):  # known words are not encoded again
+        learner.encode(pa.array([" ".join(f"w{i}" for i in range(tokenization.WORDS_AT_ONCE + 1))]))
+        assert counting.calls == 2
+
+
 def test_an_empty_table_gives_no_rows(spark, file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokenization.decode_ids(tokenization.encode_texts(docs, file), file).count() == 0
