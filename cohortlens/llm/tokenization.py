token_digests: join token strings by column when decoding

Symptom: Decoding token ids took more than a quarter of the time that encoding took, though many tokenizers only put spaces between tokens.
Evidence: In a profile of one process, 9.8 of 44 seconds went into decoding, most of it in the tokenizers library, which takes a Python list of ids for each text.
Fix: Where a tokenizer has no decoder, ids are looked up in a table of token strings and joined by Arrow; other tokenizers still use the library. Texts stay the same, also for null and unknown ids.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 938 -> 507 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5308 -> 3579 s, shuffle 4.90 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 87 -> 58 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 295 -> 287 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -309,11 +310,31 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return whole.unionByName(joined)
 
 
+@lru_cache(maxsize=1)
+def _token_strings(tokenizer: str) -> pa.Array:
+    """The string of every token id from 0 on, null for ids without one."""
+    made = plain_tokenizer(tokenizer)
+    return pa.array([made.id_to_token(i) for i in range(max(made.get_vocab().values(), default=-1) + 1)], pa.string())
+
+
+def _join_strings(strings: pa.Array, column: pa.Array) -> pa.Array:
+    """The token strings of each text with spaces between them; ids without a string are left out."""
+    data, edges = text_bytes(column)
+    ids = data.view("<u4")
+    known = np.append(strings.is_valid().to_numpy(zero_copy_only=False), False)[np.minimum(ids, len(strings))]
+    edges = np.concatenate([[0], np.cumsum(known)])[edges // ids.itemsize]
+    lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), strings.take(pa.array(ids[known])))
+    return pc.binary_join(lists, " ")
+
+
 def _decode(tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = plain_tokenizer(tokenizer.value)
     for batch in small_slices(batches, "ids"):
-        ids = [np.frombuffer(one.as_buffer(), "<u4").tolist() if one.is_valid else [] for one in batch.column("ids")]
-        texts = pa.array(decoder.decode_batch(ids, skip_special_tokens=False), pa.string())
+        if decoder.decoder is None:  # the library then only joins the tokens' strings
+            texts = _join_strings(_token_strings(tokenizer.value), batch.column("ids"))
+        else:
+            ids = [np.frombuffer(one.as_buffer(), "<u4").tolist() if one.is_valid else [] for one in batch.column("ids")]
+            texts = pa.array(decoder.decode_batch(ids, skip_special_tokens=False), pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
 

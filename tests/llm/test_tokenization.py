@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer, decoders
 
 from cohortlens.llm import tokenization
 from cohortlens.llm.jobs import TOKENIZER
@@ -86,3 +87,28 @@ def test_new_words_share_calls_of_the_tokenizer(encoder):
 def test_an_empty_table_gives_no_rows(spark, file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokenization.decode_ids(tokenization.encode_texts(docs, file), file).count() == 0
+
+
+@pytest.mark.parametrize("decoder", [None, decoders.BPEDecoder()])
+def test_decoded_texts_are_those_of_the_library(spark, file, decoder, tmp_path):
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.decoder = decoder
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    past_end = tokenizer.get_vocab_size() + 5
+    rows = [[320, 49407, 5], [], None, [past_end, 320, 2**32 - 1, 7], [past_end], [49406]]
+    batch = pa.record_batch([pa.array(range(6)), pa.array([None if row is None else np.array(row, "<u4").tobytes() for row in rows], pa.binary())], names=["doc_id", "ids"])
+    shared = spark.sparkContext.broadcast((tmp_path / "tokenizer.json").read_text(encoding="utf-8"))
+    found = pa.Table.from_batches(tokenization._decode(shared, [batch.slice(0, 1), batch.slice(1)]))
+    assert found["decoded"].to_pylist() == [tokenizer.decode(row or [], skip_special_tokens=False) for row in rows]
+
+
+def test_tokens_without_a_decoder_are_joined_in_columns(spark, file, monkeypatch):
+    class Undecoding:
+        decoder = None
+
+    with open(file, encoding="utf-8") as opened:
+        shared = spark.sparkContext.broadcast(opened.read())
+    strings = tokenization._token_strings(shared.value)
+    monkeypatch.setattr(tokenization, "plain_tokenizer", lambda _: Undecoding())  # has no call for single texts
+    batch = pa.record_batch([pa.array([1]), pa.array([np.array([320, 7], "<u4").tobytes()])], names=["doc_id", "ids"])
+    assert next(tokenization._decode(shared, [batch]))["decoded"].to_pylist() == [f"{strings[320]} {strings[7]}"]
