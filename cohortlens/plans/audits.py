profile_snapshot_diff: shuffle whole rows only for clients that can have changed

Symptom: Comparing two exports shuffled every client's whole row, several times the size of the table, although most clients have one row and cannot have changed.
Evidence: Two exchanges carried 47 and 29 MB of whole rows for a table of 0.01 GB.
Fix: Ids and dates alone now say who was added and who has rows on both sides of the cut. Whole rows are kept only if their client's id hashes like one of those. The list of hashes that is broadcast has at most 2^20 numbers, however many clients there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 232 s, shuffle 1.25 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.38 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 214 -> 68 MB; at 6 GB of input CPU 1009 -> 502 s, shuffle 7.48 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.25 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 638 -> 512 MB; with hot keys, at 1 GB of input CPU 381 -> 221 s, shuffle 1.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.37 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 185 -> 68 MB.

@@ -238,6 +238,10 @@ def presence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRIFT_CUT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 DRIFT_FIELDS = ("client_type", "gender_identity", "housing_status")
+#: Bits that say on which sides of a cut a client has rows.
+BEFORE_CUT, SINCE_CUT = 1, 2
+#: Bits of a client id's hash: few enough that a list of all hashes stays small however many clients there are.
+CLIENT_HASH_BITS = 20
 
 
 def distribution_drift_frame(profiles: DataFrame, cut=DRIFT_CUT, fields=DRIFT_FIELDS) -> DataFrame:
@@ -302,29 +306,34 @@ def snapshot(profiles: DataFrame, cut=None) -> DataFrame:
 def snapshot_diff_frame(profiles: DataFrame, cut=DRIFT_CUT) -> DataFrame:
     """Differences between each client's latest row before ``cut`` and the latest of all.
 
-    A client without a row from the cut on has not changed, so earlier rows are
-    left out of the second snapshot.  Undated rows stay, as a client may have no
-    others, and so do rows without a client id, which match no row of the first.
+    Only clients with rows on both sides of the cut can have changed cells.  Most
+    clients have one row, so ids and dates alone say who was added, and whole rows
+    are compared only for clients whose id hashes like that of one with both.
+    Undated rows count as added where a client has no earlier ones.  Rows without
+    a client id match no others: they are added, and removed if before the cut.
     """
     cols = [c for c in profiles.columns if c not in PROFILE_KEY_COLUMNS]
     exported, client = F.col("exported_at"), F.col("client_system_id")
-    later = profiles.filter((exported >= F.lit(cut)) | exported.isNull() | client.isNull())
-    old = snapshot(profiles, cut).select("client_system_id", F.struct(*cols).alias("o"))
-    new = snapshot(later).select("client_system_id", "exported_at", F.struct(*cols).alias("n"))
-    j = old.join(new, "client_system_id", "full")
+    before, since = exported < F.lit(cut), exported >= F.lit(cut)
+    # One column for both sides: the two uses below then share one shuffle.
+    sides = profiles.groupBy("client_system_id").agg(
+        F.bit_or(F.when(before, BEFORE_CUT).when(since, SINCE_CUT).otherwise(0)).alias("_sides"))
+    was_before = F.col("_sides").bitwiseAND(BEFORE_CUT) != 0
+    nul = F.lit(None).cast("string")
+    whole = sides.select("client_system_id", F.explode(F.filter(F.array(
+        F.when(~was_before | client.isNull(), "added"), F.when(was_before & client.isNull(), "removed"),
+    ), lambda x: x.isNotNull())).alias("change"), nul.alias("column_name"), nul.alias("old_value"), nul.alias("new_value"))
+
+    hashed = F.shiftrightunsigned(F.xxhash64("client_system_id"), 64 - CLIENT_HASH_BITS)
+    both = sides.filter(F.col("_sides") == BEFORE_CUT + SINCE_CUT).select(hashed.alias("_hash")).distinct()
+    compared = profiles.join(F.broadcast(both), hashed == F.col("_hash"), "left_semi")
+    old = snapshot(compared, cut).select("client_system_id", F.struct(*cols).alias("o"))
+    new = snapshot(compared.filter(since)).select("client_system_id", F.struct(*cols).alias("n"))
     diffs = F.filter(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"o.{c}").cast("string").alias("old_value"),
-                 F.col(f"n.{c}").cast("string").alias("new_value"))
+        F.struct(F.lit("changed").alias("change"), F.lit(c).alias("column_name"),
+                 F.col(f"o.{c}").cast("string").alias("old_value"), F.col(f"n.{c}").cast("string").alias("new_value"))
         for c in cols]), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
-    nul = F.lit(None).cast("string")
-    entries = (F.when(F.col("o").isNull(), F.array(F.struct(F.lit("added").alias("change"),
-                      nul.alias("column_name"), nul.alias("old_value"), nul.alias("new_value"))))
-               .when(client.isNull(), F.array(F.struct(F.lit("removed").alias("change"),
-                     nul.alias("column_name"), nul.alias("old_value"), nul.alias("new_value"))))
-               .when(exported.isNotNull(), F.transform(diffs, lambda x: F.struct(
-                   F.lit("changed").alias("change"), x["column_name"].alias("column_name"),
-                   x["old_value"].alias("old_value"), x["new_value"].alias("new_value")))))
-    return j.select("client_system_id", F.inline(entries))
+    return whole.unionByName(old.join(new, "client_system_id").select("client_system_id", F.inline(diffs)))
 
 
 def profile_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

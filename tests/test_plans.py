@@ -46,3 +46,10 @@ def test_cleaning_demographics_counts_repeated_clients_once(spark, sf_small, mon
     monkeypatch.setattr(cleaning, "drop_duplicated_keys", None)  # would count them again
     assert cleaning.clean_demographics(spark, sf_small).count() > 0
     assert len(counted) == 1
+
+
+def test_snapshots_shuffle_whole_rows_only_of_clients_on_both_sides(spark, sf_medium):
+    diff = job("profile_snapshot_diff")(spark, sf_medium)
+    assert diff._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 2
+    diff.collect()
+    assert plan_text(diff).split("Initial Plan")[0].count("FileScan parquet") == 3  # ids and dates are read once

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.dedupe import drop_duplicated_keys, first_per_key
 from cohortlens.operators.pairing import pair_first_last
 from cohortlens.operators.tabulate import suppress_column
-from cohortlens.plans import sampling, scoring, tables
+from cohortlens.plans import audits, sampling, scoring, tables
 
 from .jobs import job
 
@@ -142,3 +142,25 @@ def test_band_edges(spark):
     bands = [r.b for r in df.select(I.band_of(F.col("s"), I.PHQ9.bands).alias("b")).collect()]
     assert bands == ["minimal", "minimal", "mild", "mild", "moderate", "moderate",
                      "moderately severe", "moderately severe", "severe", "severe"]
+
+
+def test_snapshot_diff_of_undated_and_unnamed_rows(spark):
+    old, cut, new = (dt.datetime(2025, month, 1, tzinfo=dt.timezone.utc) for month in (6, 7, 8))
+    rows = [
+        ("changed", old, "a", "x"), ("changed", old, "b", None), ("changed", cut, "c", None), ("changed", new, None, "y"), ("changed", None, "z", "z"),
+        ("equal", old, "a", None), ("equal", new, "a", None), ("equal", new, "a", None),
+        ("earlier", old, "a", "x"), ("earlier", None, "b", "y"),
+        ("later", cut, "a", "x"), ("undated", None, "a", "x"),
+        (None, old, "a", "x"), (None, new, "b", "x"),
+    ]
+    profiles = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "row_id long, client_system_id string, exported_at timestamp, race string, pregnant string")
+    expected = {
+        ("changed", "changed", "race", "b", None), ("changed", "changed", "pregnant", None, "y"),
+        ("later", "added", None, None, None), ("undated", "added", None, None, None),
+        (None, "added", None, None, None), (None, "removed", None, None, None),
+    }
+    found = [tuple(row) for row in audits.snapshot_diff_frame(profiles).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    named = [tuple(row) for row in audits.snapshot_diff_frame(profiles.where("client_system_id is null and row_id = 13")).collect()]
+    assert named == [(None, "added", None, None, None)]
+    assert audits.snapshot_diff_frame(profiles.limit(0)).count() == 0
