nearest_embeddings: read vectors from their columns without Python numbers

Symptom: Searching nearest vectors spent more time on turning vectors into Python lists than on comparing them.
Evidence: In a profile of one process, comparing lists took 17.7 seconds, 10 of them to build Python numbers; dealing vectors to lists took 11.4, 3.5 of them for the same.
Fix: Vectors of a batch become one matrix straight from the Arrow column. The cast to a fixed length still refuses vectors of unequal length. Lists and neighbours are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 292 -> 240 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2922 -> 1663 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 157 -> 150 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 0.6 GB of input CPU 276 -> 214 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -117,12 +117,20 @@ def choose_lists(graph: CentroidGraph, vectors: np.ndarray, ratio: float, most:
     return rows, places[rows, columns]
 
 
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more vectors as the rows of a matrix; fails unless all are of one length."""
+    size = len(column[0])
+    numbers = column.cast(pa.list_(pa.float64(), size))
+    if isinstance(numbers, pa.ChunkedArray):
+        numbers = numbers.combine_chunks()
+    return numbers.flatten().to_numpy().reshape(len(column), size)
+
+
 def _join_lists(graph: Broadcast, ratio: float, most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2048):
             part = batch.slice(at, 2048)
-            vectors = np.stack([np.asarray(v, dtype=np.float64) for v in part.column("embedding").to_pylist()])
-            rows, lists = choose_lists(graph.value, vectors, ratio, most)
+            rows, lists = choose_lists(graph.value, as_matrix(part.column("embedding")), ratio, most)
             yield pa.RecordBatch.from_arrays(
                 [part.column("vec_id").take(pa.array(rows)), part.column("embedding").take(pa.array(rows)), pa.array(lists, pa.int32())],
                 names=["vec_id", "embedding", "list"],
@@ -139,9 +147,9 @@ def _nearest(wanted: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and block.num_rows:
         ids, query_ids = block.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        vectors = np.array(block.column("embedding").to_pylist(), dtype=np.float64)
+        vectors = as_matrix(block.column("embedding"))
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        for query_id, query in zip(query_ids, np.array(queries.column("embedding").to_pylist(), dtype=np.float64), strict=True):
+        for query_id, query in zip(query_ids, as_matrix(queries.column("embedding")), strict=True):
             rough = np.where(ids == query_id, -np.inf, unit @ (query / np.linalg.norm(query)))
             least = np.partition(rough, -wanted)[-wanted] if len(rough) > wanted else -np.inf
             near = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
@@ -180,8 +188,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, wanted: int = 5) -> Da
     sample = good.where(share < min(1.0, SAMPLE_VECTORS / max(count, 1))).select("embedding").orderBy("embedding").toArrow()
     if not sample.num_rows:
         sample = good.select("embedding").limit(1).toArrow()
-    fitted = np.array(sample.column("embedding").to_pylist() or [[1.0]], dtype=np.float64)
-    fitted /= np.linalg.norm(fitted, axis=1, keepdims=True)
+    fitted = as_matrix(sample.column("embedding")) if sample.num_rows else np.ones((1, 1))
+    fitted = fitted / np.linalg.norm(fitted, axis=1, keepdims=True)
     graph = CentroidGraph.build(balanced_centroids(fitted, min(MAX_LISTS, 1 + count // LIST_VECTORS)))
     shared, lists = spark.sparkContext.broadcast(graph), len(graph.centroids)
     schema = "vec_id long, embedding array<double>, list int"
