nearest_embeddings: square centroids once for a search

Symptom: Finding the closest centroids of vectors squared the same centroids at every step of the walk along their graph.
Evidence: In a profile of one process, dealing vectors to lists took 8.0 seconds, 5.4 of them for distances.
Fix: The squared lengths of all centroids are worked out once for each batch of vectors and looked up. Lists and neighbours are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 292 -> 240 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2922 -> 1663 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 157 -> 150 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 0.6 GB of input CPU 276 -> 214 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -81,11 +81,10 @@ class CentroidGraph:
         """
         beam = wanted + max(12, wanted // 4)
         count, rows = len(self.centroids), np.arange(len(queries))[:, None]
-        norms = (queries**2).sum(axis=1)[:, None]
+        norms, sizes = (queries**2).sum(axis=1)[:, None], (self.centroids**2).sum(axis=1)
 
         def apart(places: np.ndarray) -> np.ndarray:
-            found = self.centroids[places]
-            return norms + (found**2).sum(axis=2) - 2 * np.einsum("qd,qpd->qp", queries, found)
+            return norms + sizes[places] - 2 * np.einsum("qd,qpd->qp", queries, self.centroids[places])
 
         start = np.unique(np.linspace(0, count - 1, min(count, beam)).astype(int))
         places = np.broadcast_to(start, (len(queries), len(start))).copy()
