nearest_embeddings: compare several queries with a block at once

Symptom: Each query was compared with each of its blocks in a separate round of small array steps.
Evidence: In a profile of one process, 51,115 such rounds took 7.4 seconds, most of them overhead of calls.
Fix: Sixteen queries share one matrix product and one selection of the nearest. Where many vectors tie, no more of them are copied at once than the block has. Neighbours and scores are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 292 -> 240 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2922 -> 1663 s, shuffle 4.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 157 -> 150 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 0.6 GB of input CPU 276 -> 214 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -33,6 +33,8 @@ MOST_JOINED, MOST_READ, LEAST_READ = 4, 0.2, 48
 #: Neighbours of a centroid in the graph.
 DEGREE = 16
 BLOCK_VECTORS = 4_000
+#: Queries that are compared with a block at once.
+QUERIES_AT_ONCE = 16
 
 
 def balanced_centroids(vectors: np.ndarray, lists: int) -> np.ndarray:
@@ -136,9 +138,9 @@ def _join_lists(graph: Broadcast, ratio: float, most: int, batches: Iterable[pa.
             )
 
 
-def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Cosine of one vector with each row, each computed alike so that equal rows tie."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+def cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Cosine of each query with the vector in its row, each computed alike so that equal rows tie."""
+    return (vectors * queries).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((queries * queries).sum(axis=1)))
 
 
 def _nearest(wanted: int, queries: pa.Table, block: pa.Table) -> pa.Table:
@@ -146,15 +148,20 @@ def _nearest(wanted: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and block.num_rows:
         ids, query_ids = block.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        vectors = as_matrix(block.column("embedding"))
+        vectors, asked = as_matrix(block.column("embedding")), as_matrix(queries.column("embedding"))
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        for query_id, query in zip(query_ids, as_matrix(queries.column("embedding")), strict=True):
-            rough = np.where(ids == query_id, -np.inf, unit @ (query / np.linalg.norm(query)))
-            least = np.partition(rough, -wanted)[-wanted] if len(rough) > wanted else -np.inf
-            near = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
-            found["query_id"].append(np.full(len(near), query_id))
+        for at in range(0, len(asked), QUERIES_AT_ONCE):
+            some, some_ids = asked[at : at + QUERIES_AT_ONCE], query_ids[at : at + QUERIES_AT_ONCE]
+            rough = (some / np.linalg.norm(some, axis=1, keepdims=True)) @ unit.T
+            rough[some_ids[:, None] == ids] = -np.inf
+            least = np.partition(rough, -wanted, axis=1)[:, [-wanted]] if len(ids) > wanted else -np.inf
+            rows, near = np.nonzero((rough >= least - 1e-9) & (rough > -np.inf))
+            found["query_id"].append(some_ids[rows])
             found["vec_id"].append(ids[near])
-            found["score"].append(cosines(query, vectors[near]))
+            # Where many vectors tie, no more of them are copied at once than the block has.
+            for start in range(0, len(near), len(ids)):
+                part = slice(start, start + len(ids))
+                found["score"].append(cosines(some[rows[part]], vectors[near[part]]))
     return pa.table({
         name: np.concatenate([np.zeros(0, np.float64 if name == "score" else np.int64), *parts]) for name, parts in found.items()
     })
